@@ -66,3 +66,9 @@ def _sql(c) -> str:
     if isinstance(c, str):
         return f"`{c}`"
     raise TypeError("pass a column name")
+
+
+def hours_since(later: Column, earlier: str) -> Column:
+    """Fractional hours from the ``earlier`` column to a ``later`` wall-clock value."""
+    micros = F.timestamp_diff("MICROSECOND", F.col(earlier), later)
+    return micros / F.lit(3_600_000_000.0)

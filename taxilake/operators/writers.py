@@ -56,7 +56,7 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer.parquet(path)
 
 
-def _swap_partitions(spark: SparkSession, new_parts: DataFrame, path: str, partition_by: str,
+def swap_partitions(spark: SparkSession, new_parts: DataFrame, path: str, partition_by: str,
                      sort_cols: list[str] | None) -> None:
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     _clustered(new_parts, partition_by, sort_cols).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
@@ -89,7 +89,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str], par
     touched = batch.select(partition_by).distinct()
     kept = (target.join(touched, partition_by, "left_semi")
             .join(batch.select(*key).distinct(), key, "left_anti"))
-    _swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols)
+    swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols)
 
 
 def delete_insert(spark: SparkSession, batch: DataFrame, path: str, key: list[str], partition_by: str,
@@ -108,16 +108,21 @@ def delete_insert(spark: SparkSession, batch: DataFrame, path: str, key: list[st
     hit_parts = target.join(keys, key, "left_semi").select(partition_by)
     touched = batch.select(partition_by).union(hit_parts).distinct()
     kept = target.join(touched, partition_by, "left_semi").join(keys, key, "left_anti")
-    _swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols)
+    swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols)
 
 
 def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: str, start: str, end: str,
-                     partition_by: str, sort_cols: list[str] | None = None) -> None:
+                     partition_by: str, sort_cols: list[str] | None = None, aligned: bool = False) -> None:
     """Delete target rows with ``start <= ts_col < end``, then insert ``rows``.
 
     Rows outside the interval are untouched; only partitions overlapping the
-    interval or receiving rows are rewritten.
+    interval or receiving rows are rewritten. ``aligned`` declares that the
+    interval covers whole partitions (e.g. whole days for day partitions):
+    then the new rows simply replace their partitions and the target is not read.
     """
+    if aligned:
+        overwrite_partitions(rows, path, partition_by, sort_cols)
+        return
     if not table_exists(spark, path):
         overwrite(rows, path, partition_by, sort_cols)
         return
@@ -127,7 +132,13 @@ def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: st
     hit_parts = target.filter(inside).select(partition_by)
     touched = rows.select(partition_by).union(hit_parts).distinct()
     kept = target.join(touched, partition_by, "left_semi").filter(~inside)
-    _swap_partitions(spark, kept.unionByName(rows), path, partition_by, sort_cols)
+    swap_partitions(spark, kept.unionByName(rows), path, partition_by, sort_cols)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str, sort_cols: list[str] | None = None) -> None:
+    """Replace exactly the partitions present in ``df``; other partitions stay."""
+    (_clustered(df, partition_by, sort_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
 
 
 def interval_predicate(ts_col: str, start: str, end: str) -> Column:
