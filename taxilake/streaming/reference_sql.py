@@ -23,7 +23,7 @@ marked AS (
 
 TUMBLING_ZONE_REVENUE_SQL = _RIDES_WITH_WATERMARK + """
 , w AS (SELECT *, (pickup_ms // 300000) * 300000 AS start_ms FROM marked)
-SELECT make_timestamp(start_ms * 1000) AS window_start, PULocationID,
+SELECT to_timestamp(start_ms / 1000.0) AS window_start, PULocationID,
        count(*) AS num_trips, sum(total_amount) AS total_revenue
 FROM w WHERE prev_ms IS NULL OR start_ms + 300000 > prev_ms - 5000
 GROUP BY ALL
@@ -31,7 +31,7 @@ GROUP BY ALL
 
 TUMBLING_HOURLY_TIPS_SQL = _RIDES_WITH_WATERMARK + """
 , w AS (SELECT *, (pickup_ms // 3600000) * 3600000 AS start_ms FROM marked)
-SELECT make_timestamp(start_ms * 1000) AS window_start, sum(tip_amount) AS total_tip_amount
+SELECT to_timestamp(start_ms / 1000.0) AS window_start, sum(tip_amount) AS total_tip_amount
 FROM w WHERE prev_ms IS NULL OR start_ms + 3600000 > prev_ms - 5000
 GROUP BY ALL
 """
@@ -51,8 +51,8 @@ breaks AS (
   FROM ontime),
 ids AS (SELECT *, sum(brk) OVER (PARTITION BY PULocationID ORDER BY pickup_ms, brk DESC
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM breaks)
-SELECT make_timestamp(min(pickup_ms) * 1000) AS window_start,
-       make_timestamp((max(pickup_ms) + 300000) * 1000) AS window_end,
+SELECT to_timestamp(min(pickup_ms) / 1000.0) AS window_start,
+       to_timestamp((max(pickup_ms) + 300000) / 1000.0) AS window_end,
        PULocationID, count(*) AS num_trips, sum(total_amount) AS total_revenue
 FROM ids GROUP BY PULocationID, sid
 """
@@ -65,7 +65,7 @@ breaks AS (
 ids AS (SELECT *, sum(brk) OVER (ORDER BY pickup_ms, brk DESC
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM breaks),
 bounds AS (SELECT sid, min(pickup_ms) AS lo, max(pickup_ms) AS hi FROM ids GROUP BY sid)
-SELECT make_timestamp(lo * 1000) AS window_start, make_timestamp((hi + 300000) * 1000) AS window_end,
+SELECT to_timestamp(lo / 1000.0) AS window_start, to_timestamp((hi + 300000) / 1000.0) AS window_end,
        PULocationID, count(*) AS num_trips, sum(total_amount) AS total_revenue
 FROM ids JOIN bounds USING (sid) GROUP BY lo, hi, PULocationID
 """
