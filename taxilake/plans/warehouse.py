@@ -262,7 +262,9 @@ def incremental_fact(spark: SparkSession, fact: DataFrame, path: str) -> None:
     newest = None
     if writers.table_exists(spark, path):
         newest = writers.read_table(spark, path).agg(F.max("pickup_datetime")).first()[0]
-    batch = fact if newest is None else fact.filter(F.col("pickup_datetime") > F.lit(newest))
+    # The wall-clock value returns as text so no time zone touches it.
+    batch = fact if newest is None else fact.filter(
+        F.col("pickup_datetime") > F.lit(newest.isoformat(sep=" ")).cast("timestamp_ntz"))
     failed = [r for r in fact_contract_rows(fact) if r[3] != "pass"]
     if failed:
         raise Q.ContractError(f"trip fact columns differ from the contract: {failed}")
