@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-_checked: dict[int, tuple[DataFrame, bool]] = {}
+_checked: dict[int, bool] = {}
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows and is remembered for the
-    same DataFrame object. A larger side is returned unmarked and the join
-    falls back to a shuffle join.
+    The check reads at most ``max_rows + 1`` rows and is remembered for
+    plans that compute the same result. A larger side is returned unmarked and
+    the join falls back to a shuffle join.
     """
-    seen = _checked.get(id(dim))
-    if seen is None or seen[0] is not dim:
-        seen = (dim, dim.limit(max_rows + 1).count() <= max_rows)
-        _checked[id(dim)] = seen
-    return F.broadcast(dim) if seen[1] else dim
+    key = hash((dim.semanticHash(), max_rows))
+    if key not in _checked:
+        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _checked[key] else dim
 
 
 def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -32,10 +32,11 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
 def _clustered(df: DataFrame, partition_by: str | None, sort_cols: list[str] | None) -> DataFrame:
     if partition_by is None:
         return df.sortWithinPartitions(*sort_cols) if sort_cols else df
-    # Range partitioning on (partition column, sort columns) keeps the number
-    # of files per partition small and splits a hot partition over many tasks.
+    # REBALANCE groups rows by partition value so each output partition gets
+    # few files; adaptive execution splits a hot partition over several tasks
+    # and merges small ones, without a sampling pass over the data.
     keys = [partition_by] + list(sort_cols or [])
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", partition_by).sortWithinPartitions(*keys)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: str | None = None,
