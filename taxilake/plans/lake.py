@@ -105,9 +105,6 @@ def convert_months(spark: SparkSession, csv_paths: dict[str, str], out_root: str
     if not pending:
         return []
     rows = read_csv_typed(spark, list(pending.values()), FILE_SCHEMAS[service])
-    by_path = {}
-    for month, p in pending.items():
-        by_path[p] = month
     month = F.regexp_extract(source_file_name(F.col("_source_path")), r"(\d{4}-\d{2})", 1)
     out = rows.withColumn("month", month).drop("_source_path")
     writers.overwrite_partitions(out, out_root, "month")
