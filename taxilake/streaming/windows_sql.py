@@ -75,3 +75,22 @@ SELECT count(*) AS num_rides,
        count(*) FILTER (WHERE CAST(json_extract(value, '$.trip_distance') AS DOUBLE) > 5) AS num_long_rides
 FROM ride_messages
 """
+
+FORMAT_RIDE_LOG_SQL = """
+WITH r AS (
+  SELECT kafka_partition, msg_offset,
+         CAST(json_extract(value, '$.PULocationID') AS INTEGER) AS pu,
+         CAST(json_extract(value, '$.DOLocationID') AS INTEGER) AS do_,
+         CAST(json_extract(value, '$.trip_distance') AS DOUBLE) AS dist,
+         CAST(json_extract(value, '$.total_amount') AS DOUBLE) AS amount,
+         CAST(json_extract(value, '$.lpep_pickup_datetime') AS BIGINT) AS ms
+  FROM ride_messages)
+SELECT kafka_partition, msg_offset,
+       'Received: PU=' || coalesce(CAST(pu AS VARCHAR), 'None') || ', DO=' || coalesce(CAST(do_ AS VARCHAR), 'None')
+       || ', distance=' || coalesce(CAST(dist AS VARCHAR), 'None')
+       || ', amount=$' || coalesce(printf('%.2f', amount), 'None')
+       || ', pickup=' || coalesce(CASE WHEN ms % 1000 = 0 THEN strftime(make_timestamp(ms * 1000), '%Y-%m-%d %H:%M:%S')
+                                       ELSE strftime(make_timestamp(ms * 1000), '%Y-%m-%d %H:%M:%S.%f') END, 'None')
+         AS line
+FROM r
+"""

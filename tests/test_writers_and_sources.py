@@ -152,3 +152,16 @@ def test_warehouse_plan_broadcasts_lookups_and_limits_dedup(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     enriched = warehouse.build_enriched(warehouse.load_inputs(spark, sf001))
     assert "WindowGroupLimit" in enriched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jdbc_round_trip_keeps_text(spark, sf001):
+    got = lake.write_trips_jdbc_job(spark, sf001)
+    src = spark.read.parquet(os.path.join(sf001, "green_tripdata.parquet")).filter(
+        F.col("source_file") == "green_tripdata_2024-11.csv.gz")
+    assert got.dtypes == src.dtypes
+    assert sorted(got.collect(), key=repr) == sorted(src.collect(), key=repr)
+
+
+def test_publication_counts_match(spark, sf001):
+    rows = lake.publish_to_lake_job(spark, sf001).collect()
+    assert rows and all(r.source_rows == r.published_rows for r in rows)
