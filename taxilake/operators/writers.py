@@ -24,11 +24,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
-    """Read a written table; columns added by later writes are null in older files."""
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+    """Read a written table.
+
+    With ``merge_schema`` the footers of all files are merged, so columns added
+    by later writes read as null in older files; tables with a fixed layout
+    skip that extra pass.
+    """
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str, partition_by: str, values: list[str]) -> DataFrame | None:
+    """Read only the named partitions of a table, listing just their folders.
+
+    Returns None when none of them exists. Listing a handful of partitions
+    stays cheap however many partitions the table holds.
+    """
+    if not values:
+        return None
+    pattern = f"{path.rstrip('/')}/{partition_by}={{{','.join(values)}}}"
+    try:
+        return spark.read.option("basePath", path).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
 def _clustered(df: DataFrame, partition_by: str | None, sort_cols: list[str] | None) -> DataFrame:
     if partition_by is None:
         return df.sortWithinPartitions(*sort_cols) if sort_cols else df
@@ -85,7 +105,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str], par
     if not table_exists(spark, path):
         overwrite(batch, path, partition_by, sort_cols)
         return
-    target = read_table(spark, path)
+    target = read_table(spark, path, merge_schema=True)
     target, batch = _align(target, batch)
     touched = batch.select(partition_by).distinct()
     kept = (target.join(touched, partition_by, "left_semi")
@@ -103,7 +123,7 @@ def delete_insert(spark: SparkSession, batch: DataFrame, path: str, key: list[st
     if not table_exists(spark, path):
         overwrite(batch, path, partition_by, sort_cols)
         return
-    target = read_table(spark, path)
+    target = read_table(spark, path, merge_schema=True)
     target, batch = _align(target, batch)
     keys = batch.select(*key).distinct()
     hit_parts = target.join(keys, key, "left_semi").select(partition_by)
@@ -127,7 +147,7 @@ def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: st
     if not table_exists(spark, path):
         overwrite(rows, path, partition_by, sort_cols)
         return
-    target = read_table(spark, path)
+    target = read_table(spark, path, merge_schema=True)
     target, rows = _align(target, rows)
     inside = interval_predicate(ts_col, start, end)
     hit_parts = target.filter(inside).select(partition_by)

@@ -186,14 +186,29 @@ class IntervalPipeline:
     def report(self, start: str, end: str) -> None:
         """Recompute the report for the whole days covering ``[start, end)`` and replace those days."""
         day_start, day_end = _whole_days(start, end)
-        days = (F.col(STAGE_PARTITION) >= F.to_date(F.lit(day_start[:10]))) & (
-            F.col(STAGE_PARTITION) < F.to_date(F.lit(day_end[:10])))
-        staged = [self.staged(t, days) for t in ("yellow_trips", "green_trips", "fhv_trips")]
+        days = _days(day_start, day_end)
+        staged = [self.staged_days(t, days) for t in ("yellow_trips", "green_trips", "fhv_trips")]
         rows = daily_report(*staged, day_start, day_end)
         part = rows.withColumn(REPORT_PARTITION, F.col("report_date"))
         writers.replace_interval(self.spark, part, self.path("trips_report"), "report_date", day_start, day_end,
                                  REPORT_PARTITION, ["report_date"], aligned=True)
 
+    def staged_days(self, table: str, days: list[str]) -> DataFrame:
+        """The staging rows of the given pickup days, reading only those partitions."""
+        cols = {"yellow_trips": YELLOW_COLUMNS, "green_trips": GREEN_COLUMNS, "fhv_trips": FHV_COLUMNS}[table]
+        df = writers.read_partitions(self.spark, self.path(table), STAGE_PARTITION, days)
+        if df is None:
+            return self.spark.createDataFrame([], self._cleaned(table, days[0], days[0]).schema)
+        return df.select(cols)
+
+    def _cleaned(self, table: str, start: str, end: str) -> DataFrame:
+        """The (lazy) cleaning plan of one staging table, used for its schema."""
+        if table == "yellow_trips":
+            return clean_yellow(self.raw["yellow"], self.payments, start, end)
+        if table == "green_trips":
+            return clean_green(self.raw["green"], self.payments, start, end)
+        return clean_fhv(self.raw["fhv"], start, end)
+
     def run(self, start: str, end: str) -> None:
         """Clean the three services for the interval, then refresh the report.
 
@@ -210,6 +225,11 @@ class IntervalPipeline:
         return writers.read_table(self.spark, self.path("trips_report")).select(REPORT_COLUMNS)
 
 
+def _days(day_start: str, day_end: str) -> list[str]:
+    first, last = dt.date.fromisoformat(day_start[:10]), dt.date.fromisoformat(day_end[:10])
+    return [str(first + dt.timedelta(days=i)) for i in range((last - first).days)]
+
+
 def _is_whole_days(start: str, end: str) -> bool:
     return all(dt.datetime.fromisoformat(x).time() == dt.time(0) for x in (start, end))
 

@@ -250,7 +250,7 @@ def with_month_partition(fact: DataFrame) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return writers.read_table(spark, path).select([n for n, _ in FACT_CONTRACT])
+    return writers.read_table(spark, path, merge_schema=True).select([n for n, _ in FACT_CONTRACT])
 
 
 def incremental_fact(spark: SparkSession, fact: DataFrame, path: str) -> None:
