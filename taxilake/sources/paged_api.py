@@ -14,7 +14,6 @@ Two entry points share the decoding:
 
 from __future__ import annotations
 
-import json
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -117,8 +116,3 @@ def fetch_pages(spark: SparkSession, fetcher: Callable[[int], str | None], stagi
             break
         first += wave
     return pages_before_first_empty(spark.read.parquet(staging))
-
-
-def json_body(records: list[dict]) -> str:
-    """Serialise one page of records (used when an endpoint is simulated)."""
-    return json.dumps(records)

@@ -62,7 +62,7 @@ def test_new_columns_are_null_in_old_rows(spark, scratch):
     writers.upsert(spark, _rows(spark, [("a", _t(1), 1)]), path, ["k"], "day")
     wider = _rows(spark, [("b", _t(2), 2)]).withColumn("extra", F.lit("e"))
     writers.upsert(spark, wider, path, ["k"], "day")
-    got = sorted((r.k, r.extra) for r in writers.read_table(spark, path).collect())
+    got = sorted((r.k, r.extra) for r in writers.read_table(spark, path, merge_schema=True).collect())
     assert got == [("a", None), ("b", "e")]
 
 
