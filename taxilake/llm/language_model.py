@@ -52,10 +52,28 @@ def _per_token(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     return np.repeat(values, np.diff(np.concatenate([starts, [n]])))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values byte plane by byte plane; the high planes of small values are zeros, which shuffles compress away."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return _packed(np.diff(keys, prepend=np.zeros(1, np.uint64)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
 def _dealt(keys: np.ndarray, counts: np.ndarray, block: int, parts: int) -> pa.Table:
     """Sorted keys and their counts, cut at equal parts of the key range."""
     cuts = [0, *np.searchsorted(keys, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)), len(keys)]
-    rows = [(i, block, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    rows = [(i, block, _packed_keys(keys[a:b]), _packed(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                     names=["part", "block", "keys", "counts"])
 
@@ -77,9 +95,9 @@ def vocabulary_size(docs: DataFrame) -> tuple[int, int]:
                 yield from _dealt(keys, counts, 0, parts).to_batches()
 
     def merge(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        return pa.table({"tokens": [int(counts.sum(dtype=np.int64))], "words": [len(np.unique(keys))]})
+        keys = np.concatenate([_unpacked_keys(x) for x in table["keys"].to_pylist()])
+        tokens = sum(int(_unpacked(x).sum()) for x in table["counts"].to_pylist())
+        return pa.table({"tokens": [tokens], "words": [len(np.unique(keys))]})
 
     found = docs.select(F.col("text").cast("string")).mapInArrow(count, COUNTS).groupBy("part").applyInArrow(merge, "tokens long, words long")
     tokens, words = found.agg(F.sum("tokens"), F.sum("words")).first()
@@ -108,14 +126,14 @@ def score_texts(docs: DataFrame, learn: str, failure_share: float = FAILURE_SHAR
 
     def total(table: pa.Table) -> pa.Table:
         """For each block the keys that other blocks hold too, with their totals."""
-        keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+        keys = [_unpacked_keys(x) for x in table["keys"].to_pylist()]
+        counts = np.concatenate([_unpacked(x) for x in table["counts"].to_pylist()])
         distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(index, counts, len(distinct))[index]
         news, at, out = totals != counts, 0, []
         for block, own in zip(table["block"].to_pylist(), keys):
             some = news[at:at + len(own)]
-            out.append((block, own[some].tobytes(), totals[at:at + len(own)][some].astype(np.int64).tobytes()))
+            out.append((block, _packed_keys(own[some]), _packed(totals[at:at + len(own)][some])))
             at += len(own)
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary()))], names=["block", "keys", "counts"])
 
@@ -123,8 +141,8 @@ def score_texts(docs: DataFrame, learn: str, failure_share: float = FAILURE_SHAR
         tokens, starts = _stream(table["text"].to_pylist())
         learned = _per_token(table["learned"].to_numpy().astype(np.int64), starts, len(tokens))
         keys, counts, index = _block_counts(tokens, learned)
-        counts[np.searchsorted(keys, np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64))] = np.frombuffer(
-            b"".join(answers["counts"].to_pylist()), np.int64)
+        for shared, totals in zip(answers["keys"].to_pylist(), answers["counts"].to_pylist()):
+            counts[np.searchsorted(keys, _unpacked_keys(shared))] = _unpacked(totals)
         word, pair = counts[index[:len(tokens)]], counts[index[len(tokens):]]
         end = counts[np.searchsorted(keys, _END)]
         state = np.concatenate([[end], word[:-1]])
