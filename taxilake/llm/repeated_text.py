@@ -33,8 +33,8 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 
 def _reach(match_bytes: int) -> int:
-    """Hashes looked at for a window's leader: the largest power of two that leaves a shared core."""
-    return 1 << (max(match_bytes * 2 // 3 - GRAM, 1).bit_length() - 1)
+    """Hashes looked at for a window's leader: a power of two up to two thirds of the match length (48 bytes at least)."""
+    return 1 << ((match_bytes * 2 // 3).bit_length() - 1)
 
 
 def phrases(data: bytes, match_bytes: int = MATCH_BYTES) -> Iterator[tuple[int, int, int]]:
@@ -111,9 +111,10 @@ def repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES, id_col: s
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     parsed = save(rows.where(F.octet_length("text") >= match_bytes).select("doc_id", "text_hash", "text").mapInArrow(
-        _phrase_rows(match_bytes), "doc_id long, text_hash long, first long, last long, leader long, phrase long"), "phrases")
+        _phrase_rows(match_bytes), "doc_id long, text_hash long, first long, last long, leader long, phrase long"), "phrases", "zstd")
 
-    leaders = parsed.groupBy("leader").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("differ")).where("n > 1")
+    leaders = save(parsed.groupBy("leader").agg(
+        F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("differ")).where("n > 1"), "repeated-leaders")
     shared = save(parsed.join(leaders.select("leader", "differ"), "leader"), "shared-phrases")
     variants = save(shared.where("differ").groupBy("leader", "phrase").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "first", "last")).alias("x")), "phrase-variants")
@@ -126,7 +127,7 @@ def repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES, id_col: s
         F.collect_list(F.struct("leader", "copies", "x.first", "x.last")).alias("asked"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     windows = save(rows.join(asked, same).select("doc_id", "text_hash", "text", "asked").mapInArrow(
-        _window_rows(match_bytes), "doc_id long, text_hash long, at long, copies long, leader long, window long"), "edge-windows")
+        _window_rows(match_bytes), "doc_id long, text_hash long, at long, copies long, leader long, window long"), "edge-windows", "zstd")
     twice = windows.groupBy("leader", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("leader", "window")
     single = windows.where("copies = 1").join(twice, ["leader", "window"]).select("doc_id", "text_hash", F.col("at").alias("first"), F.col("at").alias("last"))
 
