@@ -16,9 +16,11 @@ def _col(c) -> Column:
 def lenient_code(c) -> Column:
     """Code text to an integer: any number rounds half away from zero ('1.0' is 1).
 
-    Text that is not a number, or does not fit an int, gives null.
+    Text that is not a number ('1d' included), or does not fit an int, gives null.
     """
-    return F.round(_col(c).try_cast("double"), 0).try_cast("int")
+    text = _col(c).cast("string")
+    number = F.when(text.rlike(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"), text)
+    return F.round(number.try_cast("double"), 0).try_cast("int")
 
 
 def to_money(c) -> Column:

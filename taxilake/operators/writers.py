@@ -67,6 +67,14 @@ def overwrite(df: DataFrame, path: str, partition_by: str | None = None,
         writer = writer.partitionBy(partition_by)
     # Full refresh replaces every partition, whatever the session's overwrite mode.
     writer.option("partitionOverwriteMode", "static").parquet(path)
+    if partition_by and not table_exists(df.sparkSession, path):
+        _empty_partition(df, path, partition_by, None)  # a table without rows keeps its columns
+
+
+def _empty_partition(like: DataFrame, path: str, partition_by: str, value: str | None) -> None:
+    """Overwrite one partition with a file that has columns but no rows."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    like.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={folder}")
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -78,12 +86,22 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 
 def swap_partitions(spark: SparkSession, new_parts: DataFrame, path: str, partition_by: str,
-                     sort_cols: list[str] | None) -> None:
+                    sort_cols: list[str] | None, touched: DataFrame | None = None) -> None:
+    """Replace the partitions found in ``new_parts``, and empty those of ``touched`` that are not.
+
+    ``touched`` holds the ``partition_by`` column of all partitions that the
+    change concerns. ``new_parts`` may have no rows at all.
+    """
+    names = F.col(partition_by).cast("string")
+    before = {r[0] for r in touched.select(names).distinct().collect()} if touched is not None else set()
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     _clustered(new_parts, partition_by, sort_cols).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (_clustered(staged, partition_by, sort_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+    staged = spark.read.schema(new_parts.schema).parquet(staging)
+    overwrite_partitions(staged, path, partition_by, sort_cols)
+    for value in before - {r[0] for r in staged.select(names).distinct().collect()} if before else ():
+        _empty_partition(staged, path, partition_by, value)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _align(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +147,7 @@ def delete_insert(spark: SparkSession, batch: DataFrame, path: str, key: list[st
     hit_parts = target.join(keys, key, "left_semi").select(partition_by)
     touched = batch.select(partition_by).union(hit_parts).distinct()
     kept = target.join(touched, partition_by, "left_semi").join(keys, key, "left_anti")
-    swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols)
+    swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols, touched)
 
 
 def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: str, start: str, end: str,
@@ -139,21 +157,22 @@ def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: st
     Rows outside the interval are untouched; only partitions overlapping the
     interval or receiving rows are rewritten. ``aligned`` declares that the
     interval covers whole partitions (e.g. whole days for day partitions):
-    then the new rows simply replace their partitions and the target is not read.
+    then no row of the touched partitions stays, and none is read.
     """
-    if aligned:
-        overwrite_partitions(rows, path, partition_by, sort_cols)
-        return
     if not table_exists(spark, path):
         overwrite(rows, path, partition_by, sort_cols)
         return
+    inside = interval_predicate(ts_col, start, end)
+    if aligned:
+        touched = read_table(spark, path).filter(inside).select(partition_by)
+        swap_partitions(spark, rows, path, partition_by, sort_cols, touched)
+        return
     target = read_table(spark, path, merge_schema=True)
     target, rows = _align(target, rows)
-    inside = interval_predicate(ts_col, start, end)
     hit_parts = target.filter(inside).select(partition_by)
     touched = rows.select(partition_by).union(hit_parts).distinct()
     kept = target.join(touched, partition_by, "left_semi").filter(~inside)
-    swap_partitions(spark, kept.unionByName(rows), path, partition_by, sort_cols)
+    swap_partitions(spark, kept.unionByName(rows), path, partition_by, sort_cols, touched)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str, sort_cols: list[str] | None = None) -> None:
