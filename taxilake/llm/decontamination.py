@@ -88,17 +88,17 @@ class ItemIndex:
         for size, (ids, counts, prints, tables) in self.by_size.items():
             # A similar window shares most shingles with its item, so others need no fingerprint.
             share = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
-            for at in np.flatnonzero(seen[size:] - seen[:-size] >= share * size - 1e-9) if len(shingles) >= size else []:
-                window = shingles[at:at + size]
-                own = _window_prints(window, size)
-                near = np.zeros(len(ids), bool)
+            places = np.flatnonzero(seen[size:] - seen[:-size] >= share * size - 1e-9) if len(shingles) >= size else np.zeros(0, np.int64)
+            for run in np.split(places, np.flatnonzero(np.diff(places) > size) + 1) if len(places) else []:
+                own = _window_prints(shingles[run[0]:run[-1] + size], size)[run - run[0]]
+                near = np.zeros((len(run), len(ids)), bool)
                 for block, table in zip(_BLOCKS, tables):
-                    near |= table[self._values(own, block)[0]]
-                near &= np.bitwise_count(prints ^ own) <= RADIUS
-                for k in np.flatnonzero(near):
-                    alike = similarity(Counter(window.tolist()), counts[k])
+                    near |= table[self._values(own, block)]
+                near &= np.bitwise_count(own[:, None] ^ prints) <= RADIUS
+                for w, k in np.argwhere(near):
+                    alike = similarity(Counter(shingles[run[w]:run[w] + size].tolist()), counts[k])
                     if alike >= MIN_SIMILARITY:
-                        yield ids[k], int(at), size + SHINGLE_WORDS - 1, alike
+                        yield ids[k], int(run[w]), size + SHINGLE_WORDS - 1, alike
 
 
 def _search(index):
