@@ -7,7 +7,8 @@ phrases wherever they stand, and windows with one leader stand side by side and
 form one phrase. A dictionary of phrases then does most of the work: what leads
 only one phrase is unique, and phrases that are equal as a whole repeat as a
 whole. Only where a repeated passage begins or ends do phrases share their
-leader but not their ends, and there the windows are compared one by one.
+leader but not their ends. Those are cut into short runs of windows, which are
+compared in the same way, and few windows are left to compare one by one.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from taxilake.sources.tables import read_table
 MATCH_BYTES = 400
 GRAM = 16
 BYTES_AT_ONCE = 1 << 20
+RUN = 16
 
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -67,8 +69,9 @@ def _table(rows: list[tuple], kinds: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)], names=names)
 
 
-_LONGS = [pa.int64()] * 6
-_PHRASE = ["doc_id", "text_hash", "first", "last", "leader", "phrase"]
+_PHRASES = "doc_id long, text_hash long, first long, last long, at long, leader long, phrase long"
+_EDGES = "doc_id long, text_hash long, first long, last long, copies long, leader long, middle long, before binary, after binary"
+_LONG = pa.int64()
 
 
 def _phrase_rows(match_bytes: int):
@@ -80,25 +83,50 @@ def _phrase_rows(match_bytes: int):
             for doc_id, text_hash, text in zip(*(batch.column(i) for i in range(3))):
                 data = (text.as_py() or "").encode()
                 if len(data) >= match_bytes:
-                    rows = [(doc_id.as_py(), text_hash.as_py(), s, e, _signed(digest(data[a:a + core])), _signed(digest(data[s:e + match_bytes])))
+                    rows = [(doc_id.as_py(), text_hash.as_py(), s, e, a, _signed(digest(data[a:a + core])), _signed(digest(data[s:e + match_bytes])))
                             for a, s, e in phrases(data, match_bytes)]
-                    yield _table(rows, _LONGS, _PHRASE)
+                    yield _table(rows, [_LONG] * 7, ["doc_id", "text_hash", "first", "last", "at", "leader", "phrase"])
 
     return parse
 
 
-def _window_rows(match_bytes: int):
+def _edge_rows(match_bytes: int):
+    """Phrases cut into runs of at most ``RUN`` windows, counted from the leader so that equal windows fall into equal runs.
+
+    All windows of a run share its middle; the bytes before and after it tell them apart.
+    """
     digest = xxhash.xxh3_64_intdigest
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text_hash, text, asked in zip(*(batch.column(i) for i in range(4))):
-                data = text.as_py().encode()
-                rows = [(doc_id.as_py(), text_hash.as_py(), i, x["copies"], x["leader"], _signed(digest(data[i:i + match_bytes])))
-                        for x in asked.as_py() for i in range(x["first"], x["last"] + 1)]
-                yield _table(rows, _LONGS, ["doc_id", "text_hash", "at", "copies", "leader", "window"])
+                data, rows = text.as_py().encode(), []
+                for x in asked.as_py():
+                    for start in range(x["first"] - (x["first"] - x["at"]) % RUN, x["last"] + 1, RUN):
+                        first, last = max(start, x["first"]), min(start + RUN - 1, x["last"])
+                        low, high = start + RUN - 1, start + match_bytes
+                        rows.append((doc_id.as_py(), text_hash.as_py(), first, last, x["copies"], x["leader"], _signed(digest(data[low:high])),
+                                     data[first:low], data[high:last + match_bytes]))
+                yield _table(rows, [_LONG] * 7 + [pa.binary()] * 2,
+                             ["doc_id", "text_hash", "first", "last", "copies", "leader", "middle", "before", "after"])
+
+    return runs
+
 
-    return windows
+def _compare(pieces: DataFrame, key: list[str], whole: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Spans of the pieces that repeat as a whole, and one piece of each kind where pieces share a key but differ.
+
+    ``copies`` says for how many equal pieces a row stands; those of more than one have been found before.
+    """
+    groups = save(pieces.groupBy(*key).agg(F.sum("copies").alias("n"), (F.min(whole) != F.max(whole)).alias("differ"))
+                  .where("n > 1").drop("n"), f"{name}-groups")
+    shared = save(pieces.join(groups, key), f"shared-{name}", "zstd")
+    rest = [c for c in pieces.columns if c not in (*key, whole, "copies")]
+    kinds = save(shared.where("differ").groupBy(*key, whole).agg(F.sum("copies").alias("copies"), F.min(F.struct(*rest)).alias("x"))
+                 .select(*key, whole, "copies", "x.*"), f"{name}-kinds", "zstd")
+    again = shared.where("differ").join(kinds.where("copies > 1").select(*key, whole), [*key, whole])
+    span = ["doc_id", "text_hash", "first", "last"]
+    return shared.where("not differ and copies = 1").select(span).union(again.where(again.copies == 1).select(span)), kinds
 
 
 def repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,27 +139,23 @@ def repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES, id_col: s
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     parsed = save(rows.where(F.octet_length("text") >= match_bytes).select("doc_id", "text_hash", "text").mapInArrow(
-        _phrase_rows(match_bytes), "doc_id long, text_hash long, first long, last long, leader long, phrase long"), "phrases", "zstd")
-
-    leaders = save(parsed.groupBy("leader").agg(
-        F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("differ")).where("n > 1"), "repeated-leaders")
-    shared = save(parsed.join(leaders.select("leader", "differ"), "leader"), "shared-phrases")
-    variants = save(shared.where("differ").groupBy("leader", "phrase").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "first", "last")).alias("x")), "phrase-variants")
-    whole = shared.where("not differ").select("doc_id", "text_hash", "first", "last").union(
-        shared.where("differ").join(variants.where("copies > 1").select("leader", "phrase"), ["leader", "phrase"])
-        .select("doc_id", "text_hash", "first", "last"))
-
-    # One text stands for all equal phrases when windows are compared.
-    asked = variants.groupBy(F.col("x.doc_id").alias("_id"), F.col("x.text_hash").alias("_hash")).agg(
-        F.collect_list(F.struct("leader", "copies", "x.first", "x.last")).alias("asked"))
+        _phrase_rows(match_bytes), _PHRASES), "phrases", "zstd")
+    whole, kinds = _compare(parsed.withColumn("copies", F.lit(1).cast("long")), ["leader"], "phrase", "phrase")
+
+    asked = kinds.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.collect_list(F.struct("leader", "copies", "first", "last", "at")).alias("asked"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    windows = save(rows.join(asked, same).select("doc_id", "text_hash", "text", "asked").mapInArrow(
-        _window_rows(match_bytes), "doc_id long, text_hash long, at long, copies long, leader long, window long"), "edge-windows", "zstd")
-    twice = windows.groupBy("leader", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("leader", "window")
-    single = windows.where("copies = 1").join(twice, ["leader", "window"]).select("doc_id", "text_hash", F.col("at").alias("first"), F.col("at").alias("last"))
+    edges = save(rows.join(asked, same).select("doc_id", "text_hash", "text", "asked").mapInArrow(_edge_rows(match_bytes), _EDGES), "edges", "zstd")
+    runs, kinds = _compare(edges.withColumn("ends", F.xxhash64("before", "after")), ["leader", "middle"], "ends", "edge")
+
+    windows = kinds.withColumn("i", F.explode(F.expr("sequence(0, cast(last - first as int))"))).select(
+        "doc_id", "text_hash", "leader", "middle", "copies", (F.col("first") + F.col("i")).alias("at"),
+        F.expr(f"xxhash64(substring(before, i + 1, {RUN}), substring(after, 1, octet_length(after) - cast(last - first as int) + i))").alias("window"))
+    window = ["leader", "middle", "window"]
+    twice = windows.groupBy(*window).agg(F.sum("copies").alias("n")).where("n > 1").select(window)
+    single = windows.where("copies = 1").join(twice, window).select("doc_id", "text_hash", F.col("at").alias("first"), F.col("at").alias("last"))
 
-    spans = whole.union(single).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+    spans = whole.union(runs).union(single).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.sort_array(F.collect_set(F.struct("first", (F.col("last") + match_bytes).alias("end")))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -186,3 +186,14 @@ def test_empty_tables_give_empty_results(spark):
                    decontamination.benchmark_matches(none, items), sharding.balanced_shards(sharding.byte_sizes(none)),
                    repeated_text.repeated_passages(none)):
         assert result.count() == 0
+
+
+def test_repeats_that_begin_and_end_anywhere(spark):
+    pick, size = random.Random(5), 60
+    passages = ["".join(pick.choices("abcd", k=n)) for n in (59, 60, 61, 75, 76, 77, 140, 400)] + ["xy" * 70]
+    texts = {i: "".join(pick.choice(passages)[pick.randrange(12):] + "".join(pick.choices("efg", k=pick.randrange(1, 30))) for _ in range(5)) for i in range(40)}
+    places = Counter(t[i:i + size] for t in texts.values() for i in range(len(t) - size + 1))
+    got = {r.doc_id: r.kept.decode() for r in repeated_text.repeated_passages(_docs(spark, texts.items()), size).collect()}
+    for i, text in texts.items():
+        gone = {k for at in range(len(text) - size + 1) if places[text[at:at + size]] > 1 for k in range(at, at + size)}
+        assert got[i] == "".join(c for k, c in enumerate(text) if k not in gone)
