@@ -1,30 +1,14 @@
-"""Joins against lookups whose size is checked before they are broadcast."""
+"""Joins of trips to small tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 100_000
 
+def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Equi-join a fact to a lookup; with ``how='left'`` unmatched rows keep null labels.
 
-_checked: dict[int, bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and is remembered for
-    plans that compute the same result. A larger side is returned unmarked and
-    the join falls back to a shuffle join.
+    There is no broadcast hint: Spark sends ``dim`` to every executor while it is
+    below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles beyond that.
     """
-    key = hash((dim.semanticHash(), max_rows))
-    if key not in _checked:
-        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _checked[key] else dim
-
-
-def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join a fact to a lookup; with ``how='left'`` unmatched rows keep null labels."""
-    return df.join(bounded_broadcast(dim, max_rows), on=on, how=how)
+    return df.join(dim, on=on, how=how)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.operators.lookups import bounded_broadcast
+from taxilake.operators.lookups import lookup
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
 def relationships(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-null values with no matching parent row; the parent side is broadcast when small."""
     keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    orphans = df.filter(F.col(column).isNotNull()).join(bounded_broadcast(keys), column, "left_anti")
+    orphans = lookup(df.filter(F.col(column).isNotNull()), keys, column, "left_anti")
     return orphans.agg(F.count("*").cast("bigint").alias("violations")).select(
         F.lit("relationships").alias("test"), F.lit(column).alias("column_name"), "violations")
 

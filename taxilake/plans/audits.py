@@ -3,8 +3,6 @@ freshness and a comparison of the three trip-key conventions."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from taxilake.functions.keys import row_hash, surrogate_key, trip_hash
 from taxilake.functions.time import hours_since
 from taxilake.sources.tables import TRIP_TABLES, read_table
 
-log = logging.getLogger(__name__)
-
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -22,11 +18,6 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def column_report(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
-    """(table, column, type) for every column of every table, from the schemas alone."""
-    return [(name, f.name, f.dataType.simpleString()) for name, df in tables.items() for f in df.schema.fields]
-
-
 def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per (service, source file), repeats included."""
     return _stack([df.groupBy("source_file").agg(F.count("*").cast("bigint").alias("row_count"))
@@ -111,10 +102,11 @@ def _raw(spark: SparkSession, base: str) -> dict[str, tuple[DataFrame, str]]:
 
 
 def load_audit_job(spark: SparkSession, base: str) -> DataFrame:
-    """Rows per service and source file; logs each table's columns and types."""
+    """Rows per service and source file; prints each table's columns and types."""
     tables = {svc: df for svc, (df, _) in _raw(spark, base).items()}
-    for table, column, dtype in column_report(tables):
-        log.info("%s.%s %s", table, column, dtype)
+    for name, df in tables.items():
+        print(name)
+        df.printSchema()
     return load_audit(tables)
 
 

@@ -11,6 +11,7 @@ the report by report day, so a run rewrites only the days it covers.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from taxilake.session import work_path
 from taxilake.sources.seeds import INTERVAL_PAYMENT_SCHEMA, read_seed
 from taxilake.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 STAGE_PARTITION = "pickup_day"
 REPORT_PARTITION = "report_day"
 HASH_FIELDS = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
@@ -254,6 +257,11 @@ def month_intervals(first_month: str, last_month: str) -> list[tuple[str, str]]:
     return out
 
 
+def report_checks(report: DataFrame) -> DataFrame:
+    """Key columns of the report are not null; its counts, sums and means are not negative."""
+    return Q.run_row_checks(report, [Q.not_null(c) for c in REPORT_COLUMNS[:3]] + [Q.non_negative(c) for c in REPORT_COLUMNS[3:]])
+
+
 def staging_checks(yellow: DataFrame, green: DataFrame, fhv: DataFrame, report: DataFrame,
                    payments: DataFrame) -> DataFrame:
     """The declared checks of the interval stages -> (check_name, table_name, column_name, violations, status)."""
@@ -272,11 +280,7 @@ def staging_checks(yellow: DataFrame, green: DataFrame, fhv: DataFrame, report:
         parts.append(labelled(table, Q.run_row_checks(df, row_checks)))
         parts.append(labelled(table, Q.unique(df, "trip_id")))
         parts.append(labelled(table, Q.duplicate_rows_by_key(df, "trip_id")))
-    measures = ["trip_count", "total_amount", "total_fare_amount", "total_tip_amount", "total_trip_distance",
-                "avg_trip_distance"]
-    parts.append(labelled("reports.trips_report", Q.run_row_checks(
-        report, [Q.not_null(c) for c in ["report_date", "taxi_type", "payment_type_name"]]
-        + [Q.non_negative(c) for c in measures])))
+    parts.append(labelled("reports.trips_report", report_checks(report)))
     parts.append(labelled("ingestion.payment_lookup", Q.run_row_checks(
         payments, [Q.not_null("payment_type_id"), Q.not_null("payment_type_name")])))
     parts.append(labelled("ingestion.payment_lookup", Q.unique(payments, "payment_type_id")))
@@ -297,14 +301,25 @@ def open_pipeline(spark: SparkSession, base: str, name: str = "interval") -> Int
     return IntervalPipeline(spark, raw, payments, work_path(spark, name))
 
 
+def violated(table: str, checks: DataFrame) -> list:
+    """The checks with violations, each of them logged as a warning."""
+    found = checks.filter(F.col("violations") > 0).collect()
+    for r in found:
+        log.warning("%s: %d violations of %s on %s", table, r.violations, r.test, r.column_name)
+    return found
+
+
 def _check_stage(pipe: IntervalPipeline, table: str) -> None:
     """Blocking checks of one staging table; the time-order check only reports."""
     df = pipe.staged(table)
     cols = ["trip_id", "pickup_datetime", "pickup_location_id", "dropoff_location_id"]
     if table == "fhv_trips":
         cols.append("dispatching_base_num")
-    checks = Q.run_row_checks(df, [Q.not_null(c) for c in cols]).unionByName(Q.unique(df, "trip_id"))
-    failed = checks.filter(F.col("violations") > 0).collect()
+    rules = [Q.not_null(c) for c in cols]
+    if table != "yellow_trips":
+        rules.append(Q.dropoff_before_pickup("pickup_datetime", "dropoff_datetime"))
+    found = violated(table, Q.run_row_checks(df, rules).unionByName(Q.unique(df, "trip_id")))
+    failed = [r for r in found if r.test != "valid_trip_time_order"]
     if failed:
         raise Q.ContractError(f"{table}: failed checks {failed}")
 
@@ -334,9 +349,13 @@ def clean_fhv_interval_job(spark: SparkSession, base: str, start: str = MARCH[0]
 
 
 def daily_trips_report_job(spark: SparkSession, base: str, start: str = MARCH[0], end: str = MARCH[1]) -> DataFrame:
-    """Clean the three services for one interval and write the daily report; return it."""
+    """Clean the three services for one interval and write the daily report; return it.
+
+    Violated checks are logged and block nothing: trips without a payment name are a valid group.
+    """
     pipe = open_pipeline(spark, base)
     pipe.run(start, end)
+    violated("trips_report", report_checks(pipe.report_table()))
     return pipe.report_table()
 
 

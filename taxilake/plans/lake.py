@@ -25,11 +25,11 @@ DROPOFF_PARTITION = "dropoff_date"
 def write_partitioned_clustered(yellow: DataFrame, path: str) -> None:
     """Write trips partitioned by dropoff date, rows ordered by vendor inside each file.
 
-    Range partitioning on (day, vendor) keeps each day in few files and splits a
-    busy day over several tasks; sorting by vendor lets readers skip row groups.
+    Each day lies in few files; a busy day, or a busy vendor of one, is split over
+    several tasks. Sorting by vendor lets readers skip row groups.
     """
     df = yellow.withColumn(DROPOFF_PARTITION, F.to_date("tpep_dropoff_datetime"))
-    (df.repartitionByRange(DROPOFF_PARTITION, "VendorID")
+    (df.hint("rebalance", DROPOFF_PARTITION)
      .sortWithinPartitions(DROPOFF_PARTITION, "VendorID")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(DROPOFF_PARTITION).parquet(path))
@@ -74,12 +74,12 @@ def with_retries(action, attempts: int = 3, wait_s: float = 1.0):
 
 
 def publish_months(df: DataFrame, prefix: str, attempts: int = 3) -> None:
-    """Write each monthly file's rows under ``prefix``, one folder per source file.
+    """Write each monthly file's rows under ``prefix``, one folder per source file; large months take several tasks.
 
     The whole publication is one job (Spark also retries failed tasks); the job
     is retried up to ``attempts`` times and overwrites what a failed try left.
     """
-    with_retries(lambda: df.repartition("source_file").write.mode("overwrite")
+    with_retries(lambda: df.hint("rebalance", "source_file").write.mode("overwrite")
                  .option("partitionOverwriteMode", "static").partitionBy("source_file").parquet(prefix),
                  attempts)
 
@@ -137,10 +137,14 @@ def write_partitioned_clustered_job(spark: SparkSession, base: str) -> DataFrame
 
 
 def distinct_vendors_in_range_job(spark: SparkSession, base: str, first_day: str = "2024-03-01",
-                                  last_day: str = "2024-03-15") -> DataFrame:
-    """Distinct vendors over dropoff days, read from the partitioned copy with a partition filter."""
-    path = work_path(spark, "yellow_by_dropoff_day")
-    write_partitioned_clustered(read_table(spark, base, "yellow_tripdata"), path)
+                                  last_day: str = "2024-03-15", copy: str | None = None) -> DataFrame:
+    """Distinct vendors over dropoff days, read from the partitioned copy with a partition filter.
+
+    ``copy`` is the folder of an existing copy; without it, one is written first.
+    """
+    path = copy or work_path(spark, "yellow_by_dropoff_day")
+    if copy is None:
+        write_partitioned_clustered(read_table(spark, base, "yellow_tripdata"), path)
     return distinct_vendors(read_day_partitions(spark, path, first_day, last_day), first_day, last_day,
                             DROPOFF_PARTITION)
 

@@ -79,8 +79,11 @@ def backfill(spark: SparkSession, root: str, path_template: str, services: list[
     """Load every month of every service in order, ``passes`` times; rows inserted per file.
 
     Services have separate targets and load concurrently; months of one service
-    load in order. A month whose file is missing is skipped.
+    load in order. A month whose file is missing is skipped; a file that adds
+    nothing is reported with zero rows.
     """
+    loaded = set()
+
     def run(service: str) -> MonthlyLoader:
         loader = MonthlyLoader(spark, service, root)
         for _ in range(passes):
@@ -89,6 +92,7 @@ def backfill(spark: SparkSession, root: str, path_template: str, services: list[
                 path = path_template.format(name=name, month=month, service=service)
                 if path_exists(spark, path):
                     loader.load(path, name)
+                    loaded.add((service, name))
         return loader
 
     with ThreadPoolExecutor(max_workers=len(services)) as pool:
@@ -98,4 +102,5 @@ def backfill(spark: SparkSession, root: str, path_template: str, services: list[
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    files = spark.createDataFrame(sorted(loaded), "taxi string, filename string")
+    return files.join(out, ["taxi", "filename"], "left").fillna(0, ["rows_inserted"])
