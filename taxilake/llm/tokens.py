@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 
 WORDS_KEPT = 1_000_000
+# New words of this much text go through the tokenizer in one call, which costs far more than a word.
+CHARS_AT_ONCE = 1 << 20
 
 _state: dict = {}
 
@@ -22,6 +24,18 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _groups(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``CHARS_AT_ONCE`` characters or one longer text."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def encode_texts(definition: str, texts: list[str | None]) -> Iterator[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
     if _state.get("definition") != definition:
@@ -29,14 +43,16 @@ def encode_texts(definition: str, texts: list[str | None]) -> Iterator[bytes]:
         from tokenizers import Tokenizer
 
         _state.update(definition=definition, tokenizer=Tokenizer.from_str(definition), words={})
-    for text in texts:
-        words = (text or "").encode().split()
-        known = _state["words"]
-        new = [w for w in set(words) if w not in known]
+    known = _state["words"]
+    for group in _groups(texts):
+        split = [text.encode().split() for text in group]
+        new = set().union(*split).difference(known)
+        if len(known) + len(new) > WORDS_KEPT:
+            known.clear()
+            new = set().union(*split)
         if new:
-            if len(known) + len(new) > WORDS_KEPT:
-                known.clear()
-                new = list(set(words))
+            new = list(new)
             found = _state["tokenizer"].encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
-        yield b"".join(map(known.__getitem__, words))
+        for words in split:
+            yield b"".join(map(known.__getitem__, words))
