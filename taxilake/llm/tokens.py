@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -48,8 +49,9 @@ def encode_texts(definition: str, texts: list[str | None]) -> Iterator[bytes]:
         split = [text.encode().split() for text in group]
         new = set().union(*split).difference(known)
         if len(known) + len(new) > WORDS_KEPT:
-            known.clear()
-            new = set().union(*split)
+            # The words met first are the common ones.
+            known = _state["words"] = dict(islice(known.items(), WORDS_KEPT // 2))
+            new = set().union(*split).difference(known)
         if new:
             new = list(new)
             found = _state["tokenizer"].encode_batch_fast([w.decode() for w in new], add_special_tokens=False)

@@ -104,7 +104,7 @@ def write_in_training_order(sequences: DataFrame, path: str, key: int = KEY, sha
     Shard ``k`` is the one file in ``path/shard=k`` and holds the slots from
     ``k * shard_records`` on, in order. An empty table writes no shards.
     """
-    stored = save(sequences, "sequences", "zstd")
+    stored = save(sequences.withColumn("ids_crc32", F.crc32("ids")), "sequences", "zstd")
     sizes = stored.groupBy("part").agg(F.count("*").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -120,7 +120,7 @@ def write_in_training_order(sequences: DataFrame, path: str, key: int = KEY, sha
     (placed.select("shard", "slot", F.col("ids").cast("string").alias("value")).repartition("shard")
      .sortWithinPartitions("shard", "slot").select("shard", "value").write.partitionBy("shard").text(path))
     return placed.select("slot", "shard", (F.col("slot") % shard_records).cast("int").alias("record"),
-                         F.crc32("ids").alias("ids_crc32"), "documents")
+                         "ids_crc32", "documents")
 
 
 def read_records(spark: SparkSession, path: str, tokens: int = SEQUENCE_TOKENS, shard_records: int = SHARD_RECORDS) -> DataFrame:
