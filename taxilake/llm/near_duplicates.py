@@ -78,7 +78,8 @@ def _forest(bits: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             at = queue.pop()
-            near = np.bitwise_count(rest ^ at) <= radius
+            # Of a signed number, the bits of the absolute value would be counted.
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= radius
             if near.any():
                 yield at, rest[near]
                 queue.extend(rest[near])

@@ -72,6 +72,11 @@ def test_crowded_buckets_lose_no_link(spark):
         assert roots.select("node").distinct().count() == len(prints) and roots.select("root").distinct().count() == 1
 
 
+def test_fingerprints_that_differ_in_the_sign_bit_are_linked(spark):
+    table = spark.createDataFrame([(0,), (1 - (1 << 63),)], "fingerprint long")
+    assert [sorted(r) for r in near_duplicates.near_links(table).distinct().collect()] == [[1 - (1 << 63), 0]]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(201)}
