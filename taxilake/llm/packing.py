@@ -135,5 +135,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
 
 def pack_documents_job(spark: SparkSession, base: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens; one row for each piece."""
-    pieces = token_pieces(read_table(spark, base, "documents"))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    packed = pack(token_pieces(read_table(spark, base, "documents")))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

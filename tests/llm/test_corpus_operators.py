@@ -131,6 +131,15 @@ def test_packing_is_gapless_and_tight(spark, docs):
         assert [a for a, _ in spans] == [sum(n for _, n in spans[:k]) for k in range(len(spans))] and sum(spans[-1]) <= 512
 
 
+def test_packing_places_the_tokens_themselves(spark, docs, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    packed, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces: packed.append(pack(pieces)) or packed[-1])
+    rows = packing.pack_documents_job(spark, scratch)
+    want = packed[0].select("sequence_id", "offset", "length", F.crc32("ids")).collect()
+    assert sorted(want) == sorted(rows.select("sequence_id", "offset", "length", "ids_crc32").collect())
+
+
 def test_word_by_word_ids_are_those_of_the_whole_text():
     from tokenizers import Tokenizer
 
