@@ -119,9 +119,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def masked(text: str = "text", spans: str = "spans") -> str:
-    """SQL for ``text`` with every span replaced by its kind in angle brackets; of overlapping spans the first counts."""
+    """SQL for ``text`` with its spans replaced by their kind in angle brackets; overlapping spans are one, of the first one's kind."""
     return f"""case when size({spans}) > 0 then aggregate({spans}, struct('' as done, 0 as at),
-        (s, x) -> case when x.start < s.at then s else struct(
+        (s, x) -> case when x.start < s.at then struct(s.done as done, greatest(s.at, x.end) as at) else struct(
             concat(s.done, substring({text}, s.at + 1, x.start - s.at), '<', upper(x.kind), '>') as done, x.end as at) end,
         s -> concat(s.done, substring({text}, s.at + 1))) else {text} end"""
 

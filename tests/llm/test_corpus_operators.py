@@ -110,6 +110,12 @@ def test_personal_data_in_fixed_forms_and_in_context(spark):
     assert masked.first()[0] == "to <EMAIL> now"
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    docs = _docs(spark, [(1, "call +1 555 010 9999john@x.com now")])  # made up for the test
+    found = personal_data.personal_data(docs).select("spans").join(docs.select("text"))
+    assert found.select(F.expr(personal_data.masked())).first()[0] == "call <PHONE> now"
+
+
 def test_quality_counts_and_verdicts(spark):
     prose = [(i, " ".join(f"{a} {w}" for a, w in zip(random.Random(i).choices(["the", "of", "and", "a"], k=100), _words(i, 100, 4000).split())))
              for i in range(40)]
