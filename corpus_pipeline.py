@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the stage before kept and is written as Parquet before the
-next one reads it. All but the last return the columns of ``documents``.
+next one reads it. All but the last return the columns of ``documents`` and the
+key that the first one gives to every row.
 """
 
 from __future__ import annotations
@@ -18,33 +19,46 @@ from taxilake.llm.storage import save
 from taxilake.sources.tables import read_table
 
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for every row, since ids may be null or repeated."""
+    return docs if ROW in docs.columns else save(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents", "zstd")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` is not in ``dropped``; rows without an id can't be named there and stay."""
-    named = dropped.select(F.col("doc_id").alias("_dropped")).where("_dropped is not null").distinct()
-    return docs.join(named, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """Rows whose key is not among the ``doc_id`` of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), F.col(ROW) == F.col("_dropped"), "left_anti")
 
 
 def sound_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    docs = _keyed(docs)
+    return _without(docs, judge_quality(docs, ROW).where("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one row of each group of near duplicates: that with the smallest id, null ids last."""
+    docs = _keyed(docs)
+    groups = near_duplicates(docs, id_col=ROW).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    firsts = docs.select(ROW, "doc_id").join(groups, F.col(ROW) == F.col("_row")).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(firsts.select(F.col(f"first.{ROW}").alias("_kept")), F.col(ROW) == F.col("_kept"), "left_semi")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold the wording of a benchmark item."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, base, "benchmark")))
+    docs = _keyed(docs)
+    return _without(docs, benchmark_matches(docs, read_table(spark, base, "benchmark"), ROW))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
-    found = personal_data(docs).where("size(spans) > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
-    joined = docs.join(found, same, "left").withColumn("text", F.expr(f"case when _spans is null then text else {masked('text', '_spans')} end"))
+    docs = _keyed(docs)
+    found = personal_data(docs, ROW).where("size(spans) > 0").select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
+    joined = docs.join(found, F.col(ROW) == F.col("_row"), "left").withColumn(
+        "text", F.expr(f"case when _spans is null then text else {masked('text', '_spans')} end"))
     changed = F.when(F.col("_spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return joined.withColumn("n_chars", changed).select(docs.columns)
 

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxilake.llm import (decontamination, language_model, licenses, near_duplicates, packing, personal_data, quality, repeated_text,
                           sharding, tokens, training_order)
 from taxilake.llm.components import connected_components
@@ -116,6 +117,19 @@ def test_overlapping_personal_data_is_masked_whole(spark):
     assert found.select(F.expr(personal_data.masked())).first()[0] == "call <PHONE> now"
 
 
+def test_stages_keep_and_drop_single_rows(spark, scratch):
+    prose = [" ".join(f"{a} {w}" for a, w in zip(random.Random(i).choices(["the", "of", "and", "a"], k=100), _words(i, 100, 4000).split()))
+             for i in range(4)]
+    spark.createDataFrame([(1, prose[3])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = _docs(spark, [(1, prose[0]), (1, prose[0]), (None, prose[0]), (2, prose[1]), (2, "too short"), (None, "short"), (None, prose[2]), (None, prose[3])])
+    sound = corpus_pipeline.sound_documents(spark, docs, scratch)
+    assert sorted(r.text for r in sound.collect()) == sorted([prose[0]] * 3 + prose[1:])
+    single = corpus_pipeline.one_of_each_group(spark, sound, scratch)
+    assert {(r.doc_id, r.text) for r in single.collect()} == {(1, prose[0]), (2, prose[1]), (None, prose[2]), (None, prose[3])} and single.count() == 4
+    clean = corpus_pipeline.without_personal_data(spark, corpus_pipeline.without_benchmarks(spark, single, scratch), scratch)
+    assert sorted(r.text for r in clean.collect()) == sorted(prose[:3])
+
+
 def test_quality_counts_and_verdicts(spark):
     prose = [(i, " ".join(f"{a} {w}" for a, w in zip(random.Random(i).choices(["the", "of", "and", "a"], k=100), _words(i, 100, 4000).split())))
              for i in range(40)]
