@@ -193,13 +193,19 @@ def test_benchmark_wording_is_found(spark, docs):
 
 
 def test_shards_are_contiguous_and_even(spark, docs):
-    rows = sharding.balanced_shards(sharding.byte_sizes(docs), 3).collect()
+    rows = sharding.balanced_shards(docs, 3).collect()
     assert len(rows) == len(TEXTS)
     ordered = sorted(rows, key=lambda r: (r.shard, r.slot))
     assert [r.doc_id or 0 for r in ordered] == sorted(r.doc_id or 0 for r in rows)
     assert all([r.slot for r in ordered if r.shard == s] == list(range(sum(r.shard == s for r in rows))) for s in range(3))
 
 
+def test_shards_hold_whole_documents(spark, docs):
+    sharded = sharding.balanced_shards(docs, 3)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    assert sorted(map(_key, sharded.select(docs.columns).collect())) == sorted(map(_key, docs.collect()))
+
+
 def test_repeated_passages_match_all_windows(spark, docs):
     size = 60
     data = [(i, (t or "").encode()) for i, t in TEXTS]
@@ -217,7 +223,7 @@ def test_empty_tables_give_empty_results(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (near_duplicates.near_duplicates(none), language_model.score_texts(none, "true"), personal_data.personal_data(none),
                    quality.judge_quality(none), packing.pack(packing.token_pieces(none)), licenses.license_marks(none),
-                   decontamination.benchmark_matches(none, items), sharding.balanced_shards(sharding.byte_sizes(none)),
+                   decontamination.benchmark_matches(none, items), sharding.balanced_shards(none),
                    repeated_text.repeated_passages(none)):
         assert result.count() == 0
 
