@@ -1,6 +1,7 @@
 """Benchmark passages in training documents.
 
-Every document is read in windows as long as a benchmark item. A window's
+Every document is read in windows as long as a benchmark item, and a somewhat
+shorter document is one window. A window's
 SimHash is looked up in an index of the items' fingerprints: the 64 bits are cut
 into one block more than bits may differ, so whatever is within the radius is
 equal in some block. Candidates are then compared exactly, by the weighted
@@ -86,19 +87,23 @@ class ItemIndex:
         """(item, first word, words, similarity) of the best window for each item found in a document."""
         seen = np.concatenate([[0], np.cumsum(known)])
         for size, (ids, counts, prints, tables) in self.by_size.items():
+            # A text shorter than the item is one window, as long as its length allows the least similarity.
+            width = min(size, len(shingles))
+            if width < MIN_SIMILARITY * size - 1e-9:
+                continue
             # A similar window shares most shingles with its item, so others need no fingerprint.
-            share = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
-            places = np.flatnonzero(seen[size:] - seen[:-size] >= share * size - 1e-9) if len(shingles) >= size else np.zeros(0, np.int64)
-            for run in np.split(places, np.flatnonzero(np.diff(places) > size) + 1) if len(places) else []:
-                own = _window_prints(shingles[run[0]:run[-1] + size], size)[run - run[0]]
+            shared = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (size + width)
+            places = np.flatnonzero(seen[width:] - seen[:-width] >= shared - 1e-9)
+            for run in np.split(places, np.flatnonzero(np.diff(places) > width) + 1) if len(places) else []:
+                own = _window_prints(shingles[run[0]:run[-1] + width], width)[run - run[0]]
                 near = np.zeros((len(run), len(ids)), bool)
                 for block, table in zip(_BLOCKS, tables):
                     near |= table[self._values(own, block)]
                 near &= np.bitwise_count(own[:, None] ^ prints) <= RADIUS
                 for w, k in np.argwhere(near):
-                    alike = similarity(Counter(shingles[run[w]:run[w] + size].tolist()), counts[k])
+                    alike = similarity(Counter(shingles[run[w]:run[w] + width].tolist()), counts[k])
                     if alike >= MIN_SIMILARITY:
-                        yield ids[k], int(run[w]), size + SHINGLE_WORDS - 1, alike
+                        yield ids[k], int(run[w]), width + SHINGLE_WORDS - 1, alike
 
 
 def _search(index):

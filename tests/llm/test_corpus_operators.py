@@ -192,6 +192,14 @@ def test_benchmark_wording_is_found(spark, docs):
     assert got == {(9, 1, 1.0), (10, 1, 1.0)}
 
 
+def test_benchmark_wording_is_found_in_shorter_texts(spark):
+    words = _words(7, 50, 4000).split()
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = _docs(spark, [(1, " ".join(words[:-1])), (2, " ".join(words[9:])), (3, " ".join(words[10:]))])
+    got = {(r.doc_id, r.first_word, r.n_words, r.similarity) for r in decontamination.benchmark_matches(texts, items).collect()}
+    assert got == {(1, 0, 49, 45 / 46), (2, 0, 41, 37 / 46)}
+
+
 def test_shards_are_contiguous_and_even(spark, docs):
     rows = sharding.balanced_shards(docs, 3).collect()
     assert len(rows) == len(TEXTS)
