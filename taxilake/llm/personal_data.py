@@ -45,7 +45,6 @@ HINTS = {"email": "contains(text, '@')", "ip": r"text rlike '[0-9][.][0-9]'", "c
 # A pattern is trusted from this many distinct instances and this share of them among all it holds.
 MIN_INSTANCES = 3
 MIN_CONFIDENCE = 0.6
-ROUNDS = 3
 MIN_LENGTH = 6
 
 
@@ -64,9 +63,9 @@ def _with_matches(df: DataFrame, patterns: dict[str, tuple[str, str]]) -> DataFr
                              f"_{name}_gaps": F.expr(f"case when {hint} then split(text, {_literal(pattern)}, -1) else array('') end")})
     for name in patterns:
         df = df.withColumn(name, F.expr(f"""aggregate(transform(_{name}_hits, (h, i) -> struct(h as value, _{name}_gaps[i] as gap)),
-            struct(0 as at, cast(array() as array<struct<value:string,start:int,end:int,before:string>>) as found),
-            (s, x) -> struct(s.at + length(x.gap) + length(x.value) as at, concat(s.found, array(struct(x.value as value,
-                s.at + length(x.gap) as start, s.at + length(x.gap) + length(x.value) as end, right(x.gap, 48) as before))) as found)).found"""))
+            struct(0 as at, '' as tail, cast(array() as array<struct<value:string,start:int,end:int,before:string>>) as found),
+            (s, x) -> struct(s.at + length(x.gap) + length(x.value) as at, right(concat(s.tail, x.gap, x.value), 48) as tail, concat(s.found, array(struct(x.value as value,
+                s.at + length(x.gap) as start, s.at + length(x.gap) + length(x.value) as end, right(concat(s.tail, x.gap), 48) as before))) as found)).found"""))
     return df.drop(*[f"_{n}_{x}" for n in patterns for x in ("hits", "gaps")])
 
 
@@ -85,7 +84,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = save(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.expr(f"sort_array(concat({', '.join(base)}))").alias("base"),
                              "candidates"), "identifiers")
 
-    # One row per word with a digit, without the marks around it.
+    # One row per word with a digit, without the marks around it. In contexts, all words with a digit are alike.
     words = found.select("doc_id", "text_hash", "base", F.explode("candidates").alias("x")).select(
         "doc_id", "text_hash", "base", F.col("x.before").alias("before"),
         F.expr("regexp_extract(x.value, '[A-Za-z0-9].*[A-Za-z0-9]', 0)").alias("value"),
@@ -95,19 +94,23 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words = save(words.select(
         "doc_id", "text_hash", "value", "start", "end", F.col("base_kind").isNotNull().alias("known"),
         F.expr("""coalesce(base_kind, case when value rlike '^[A-Za-z0-9_-]{32,}$' and value rlike '[A-Za-z]' then 'secret' end)""").alias("kind"),
-        F.expr(r"""concat_ws(' ', lower(regexp_extract(before, '([^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+[^\\x20\\x09-\\x0D]+)[\\x20\\x09-\\x0D]*$', 1)),
+        F.expr(r"""concat_ws(' ', regexp_replace(lower(regexp_extract(before, '([^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+[^\\x20\\x09-\\x0D]+)[\\x20\\x09-\\x0D]*$', 1)),
+                '[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*', '0'),
             case when value rlike '^[0-9]+$' then 'digits' when value rlike '^[A-Za-z0-9]+$' then 'letters and digits' else 'mixed' end)""")
         .alias("pattern")), "identifier-contexts")
 
     edges = save(words.groupBy("pattern", "value").agg(F.min("kind").alias("kind")), "pattern-graph")
     instances = edges.groupBy("value").agg(F.min("kind").alias("kind")).where("kind is not null")
-    for _ in range(ROUNDS):
+    while True:
         labelled = edges.select("pattern", "value").join(instances, "value", "left")
         trusted = labelled.groupBy("pattern").agg(
             F.count("*").alias("n"), F.count("kind").alias("n_known"), F.min("kind").alias("low"), F.max("kind").alias("high"))
         trusted = trusted.where((F.col("n_known") >= MIN_INSTANCES) & (F.col("n_known") >= MIN_CONFIDENCE * F.col("n")) & (F.col("low") == F.col("high")))
         news = labelled.where("kind is null").select("pattern", "value").join(trusted.select("pattern", "low"), "pattern")
-        instances = save(instances.union(news.groupBy("value").agg(F.min("low").alias("kind"))), "instances")
+        news = save(news.groupBy("value").agg(F.min("low").alias("kind")), "new-instances")
+        if news.isEmpty():
+            break
+        instances = save(instances.union(news), "instances")
 
     added = words.where("not known").select("doc_id", "text_hash", "value", "start", "end").join(instances, "value")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1

@@ -111,6 +111,20 @@ def test_personal_data_in_fixed_forms_and_in_context(spark):
     assert masked.first()[0] == "to <EMAIL> now"
 
 
+def test_contexts_in_lists_and_long_chains(spark):
+    keys = [f"{'ab12cd34' * 4}{i}" for i in range(4)]  # all identifiers are made up for the test
+    texts = [(1, "".join(f"badge {k} " for k in keys) + "badge zz99yy88"), (2, "gate " + " gate ".join(f"qw12er{i}" for i in range(9)))]
+    known = keys[:3]
+    for name in ("north", "south", "east", "west", "upper", "lower"):
+        new = [f"{name}77a", f"{name}77b"]
+        texts += [(3, f"door {name} {x}") for x in known + new]
+        known = [keys[0], *new]
+    docs = _docs(spark, texts)
+    rows = personal_data.personal_data(docs.withColumn("doc_id", F.xxhash64("text"))).join(docs.withColumn("doc_id", F.xxhash64("text")), "doc_id")
+    found = {r.text[x.start:x.end] for r in rows.collect() for x in r.spans}
+    assert "zz99yy88" in found and set(known) <= found and "qw12er5" not in found
+
+
 def test_overlapping_personal_data_is_masked_whole(spark):
     docs = _docs(spark, [(1, "call +1 555 010 9999john@x.com now")])  # made up for the test
     found = personal_data.personal_data(docs).select("spans").join(docs.select("text"))
