@@ -1,22 +1,37 @@
 """Table writers: full refresh, append, keyed merges and interval replacement.
 
-Tables are Parquet folders. Merges rewrite only the partitions a batch touches:
-the new partition contents are staged under a fresh folder first (a path cannot
-be overwritten while it is being read), then swapped in with dynamic partition
-overwrite. One writer per table is assumed; every merge here is safe to rerun.
+Tables are Parquet folders. Merges rewrite only the partitions a batch touches,
+once: dynamic partition overwrite moves the new files in when all of them are
+written, so the same plan may read the partitions that it replaces. Merges read
+their batch several times; it is written to the shared work area first. One
+writer per table is assumed; every merge here is safe to rerun.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from taxilake.session import work_path
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop path and file system of a table's folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
+    folder, files = _folder(spark, path)
+    if not files.exists(folder):
+        return False
     try:
         _ = spark.read.parquet(path).schema
         return True
@@ -34,19 +49,20 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
-def read_partitions(spark: SparkSession, path: str, partition_by: str, values: list[str]) -> DataFrame | None:
-    """Read only the named partitions of a table, listing just their folders.
+def stored_partitions(spark: SparkSession, path: str, partition_by: str) -> set[str]:
+    """Values of the partitions that a table holds, from the names of its folders alone."""
+    root, files = _folder(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(root)] if files.exists(root) else []
+    return {n.split("=", 1)[1] for n in names if n.startswith(f"{partition_by}=")}
 
-    Returns None when none of them exists. Listing a handful of partitions
-    stays cheap however many partitions the table holds.
-    """
-    if not values:
-        return None
-    pattern = f"{path.rstrip('/')}/{partition_by}={{{','.join(values)}}}"
-    try:
-        return spark.read.option("basePath", path).parquet(pattern)
-    except AnalysisException:
-        return None
+
+def read_partitions(spark: SparkSession, path: str, partition_by: str, values: Iterable[str],
+                    schema: StructType | None = None) -> DataFrame:
+    """Read only the named partitions of a table, which must be there; no other folder is listed."""
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*[f"{path.rstrip('/')}/{partition_by}={v}" for v in sorted(values)])
 
 
 def _clustered(df: DataFrame, partition_by: str | None, sort_cols: list[str] | None) -> DataFrame:
@@ -73,8 +89,7 @@ def overwrite(df: DataFrame, path: str, partition_by: str | None = None,
 
 def _empty_partition(like: DataFrame, path: str, partition_by: str, value: str | None) -> None:
     """Overwrite one partition with a file that has columns but no rows."""
-    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-    like.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={folder}")
+    like.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value or NULL_PARTITION}")
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -85,23 +100,43 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer.parquet(path)
 
 
-def swap_partitions(spark: SparkSession, new_parts: DataFrame, path: str, partition_by: str,
+def swap_partitions(new_parts: DataFrame, path: str, partition_by: str,
                     sort_cols: list[str] | None, touched: DataFrame | None = None) -> None:
     """Replace the partitions found in ``new_parts``, and empty those of ``touched`` that are not.
 
     ``touched`` holds the ``partition_by`` column of all partitions that the
-    change concerns. ``new_parts`` may have no rows at all.
+    change concerns. ``new_parts`` may have no rows at all, and may read the
+    partitions that it replaces.
     """
-    names = F.col(partition_by).cast("string")
-    before = {r[0] for r in touched.select(names).distinct().collect()} if touched is not None else set()
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    _clustered(new_parts, partition_by, sort_cols).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-    staged = spark.read.schema(new_parts.schema).parquet(staging)
-    overwrite_partitions(staged, path, partition_by, sort_cols)
-    for value in before - {r[0] for r in staged.select(names).distinct().collect()} if before else ():
-        _empty_partition(staged, path, partition_by, value)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(staging)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    before = {r[0] for r in touched.select(_partition_names(partition_by)).distinct().collect()} if touched is not None else set()
+    written = overwrite_partitions(new_parts, path, partition_by, sort_cols)
+    for value in before - written:
+        _empty_partition(new_parts, path, partition_by, value)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, values: Iterable[str], stored: set[str],
+                       sort_cols: list[str] | None = None) -> set[str]:
+    """Let the partitions ``values`` hold ``rows`` and nothing else; return the partitions stored afterwards.
+
+    ``stored`` names the partitions that the table holds. The old rows are not
+    read, the new ones are written once, and a caller that hands the result on
+    to the next run never lists the table again.
+    """
+    written = overwrite_partitions(rows, path, partition_by, sort_cols)
+    values = list(values)
+    emptied = stored.intersection(values) - written
+    if not stored and not written:
+        emptied = set(values[:1])  # a table without rows keeps its columns
+    for value in emptied:
+        _empty_partition(rows, path, partition_by, value)
+    return stored | written | emptied
+
+
+def stage(batch: DataFrame) -> DataFrame:
+    """The batch as a written table, computed once however often a merge reads it."""
+    path = work_path(batch.sparkSession, "batch")
+    batch.write.parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
 def _align(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,11 +159,11 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: list[str], par
         overwrite(batch, path, partition_by, sort_cols)
         return
     target = read_table(spark, path, merge_schema=True)
-    target, batch = _align(target, batch)
+    target, batch = _align(target, stage(batch))
     touched = batch.select(partition_by).distinct()
     kept = (target.join(touched, partition_by, "left_semi")
             .join(batch.select(*key).distinct(), key, "left_anti"))
-    swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols)
+    swap_partitions(kept.unionByName(batch), path, partition_by, sort_cols)
 
 
 def delete_insert(spark: SparkSession, batch: DataFrame, path: str, key: list[str], partition_by: str,
@@ -142,12 +177,12 @@ def delete_insert(spark: SparkSession, batch: DataFrame, path: str, key: list[st
         overwrite(batch, path, partition_by, sort_cols)
         return
     target = read_table(spark, path, merge_schema=True)
-    target, batch = _align(target, batch)
+    target, batch = _align(target, stage(batch))
     keys = batch.select(*key).distinct()
     hit_parts = target.join(keys, key, "left_semi").select(partition_by)
     touched = batch.select(partition_by).union(hit_parts).distinct()
     kept = target.join(touched, partition_by, "left_semi").join(keys, key, "left_anti")
-    swap_partitions(spark, kept.unionByName(batch), path, partition_by, sort_cols, touched)
+    swap_partitions(kept.unionByName(batch), path, partition_by, sort_cols, touched)
 
 
 def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: str, start: str, end: str,
@@ -165,20 +200,26 @@ def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: st
     inside = interval_predicate(ts_col, start, end)
     if aligned:
         touched = read_table(spark, path).filter(inside).select(partition_by)
-        swap_partitions(spark, rows, path, partition_by, sort_cols, touched)
+        swap_partitions(rows, path, partition_by, sort_cols, touched)
         return
     target = read_table(spark, path, merge_schema=True)
-    target, rows = _align(target, rows)
+    target, rows = _align(target, stage(rows))
     hit_parts = target.filter(inside).select(partition_by)
     touched = rows.select(partition_by).union(hit_parts).distinct()
     kept = target.join(touched, partition_by, "left_semi").filter(~inside)
-    swap_partitions(spark, kept.unionByName(rows), path, partition_by, sort_cols, touched)
+    swap_partitions(kept.unionByName(rows), path, partition_by, sort_cols, touched)
+
+
+def _partition_names(partition_by: str) -> Column:
+    return F.coalesce(F.col(partition_by).cast("string"), F.lit(NULL_PARTITION))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str, sort_cols: list[str] | None = None) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay."""
-    (_clustered(df, partition_by, sort_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str, sort_cols: list[str] | None = None) -> set[str]:
+    """Replace exactly the partitions present in ``df`` and return their values; other partitions stay."""
+    written = Observation()
+    (_clustered(df, partition_by, sort_cols).observe(written, F.collect_set(_partition_names(partition_by)).alias("values"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+    return set(written.get["values"])
 
 
 def interval_predicate(ts_col: str, start: str, end: str) -> Column:

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxilake.functions.casts import lenient_code, null_if_negative
 from taxilake.functions.keys import trip_hash
@@ -160,14 +161,30 @@ class IntervalPipeline:
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], payments: DataFrame, root: str):
         self.spark, self.raw, self.root = spark, raw, root.rstrip("/")
         self.payments = payments
+        self.stored: dict[str, set[str]] = {}
+        self.schemas: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _days_of(self, table: str, partition_by: str) -> set[str]:
+        """Days that a table holds; its folder is listed once and each run then adds what it wrote."""
+        if table not in self.stored:
+            self.stored[table] = writers.stored_partitions(self.spark, self.path(table), partition_by)
+        return self.stored[table]
+
+    def _replace_days(self, table: str, rows: DataFrame, partition_by: str, start: str, end: str, sort_cols: list[str]) -> None:
+        self.schemas[table] = rows.schema
+        self.stored[table] = writers.replace_partitions(rows, self.path(table), partition_by, _days(start, end),
+                                                        self._days_of(table, partition_by), sort_cols)
+
     def _stage(self, table: str, rows: DataFrame, start: str, end: str) -> None:
         part = rows.withColumn(STAGE_PARTITION, F.to_date("pickup_datetime"))
-        writers.replace_interval(self.spark, part, self.path(table), "pickup_datetime", start, end,
-                                 STAGE_PARTITION, ["pickup_datetime"], aligned=_is_whole_days(start, end))
+        if _is_whole_days(start, end):
+            self._replace_days(table, part, STAGE_PARTITION, start, end, ["pickup_datetime"])
+            return
+        writers.replace_interval(self.spark, part, self.path(table), "pickup_datetime", start, end, STAGE_PARTITION, ["pickup_datetime"])
+        self.stored.pop(table, None)
 
     def clean_yellow(self, start: str, end: str) -> None:
         self._stage("yellow_trips", clean_yellow(self.raw["yellow"], self.payments, start, end), start, end)
@@ -192,17 +209,16 @@ class IntervalPipeline:
         days = _days(day_start, day_end)
         staged = [self.staged_days(t, days) for t in ("yellow_trips", "green_trips", "fhv_trips")]
         rows = daily_report(*staged, day_start, day_end)
-        part = rows.withColumn(REPORT_PARTITION, F.col("report_date"))
-        writers.replace_interval(self.spark, part, self.path("trips_report"), "report_date", day_start, day_end,
-                                 REPORT_PARTITION, ["report_date"], aligned=True)
+        self._replace_days("trips_report", rows.withColumn(REPORT_PARTITION, F.col("report_date")), REPORT_PARTITION,
+                           day_start, day_end, ["report_date"])
 
     def staged_days(self, table: str, days: list[str]) -> DataFrame:
         """The staging rows of the given pickup days, reading only those partitions."""
         cols = {"yellow_trips": YELLOW_COLUMNS, "green_trips": GREEN_COLUMNS, "fhv_trips": FHV_COLUMNS}[table]
-        df = writers.read_partitions(self.spark, self.path(table), STAGE_PARTITION, days)
-        if df is None:
+        held = self._days_of(table, STAGE_PARTITION).intersection(days)
+        if not held:
             return self.spark.createDataFrame([], self._cleaned(table, days[0], days[0]).schema)
-        return df.select(cols)
+        return writers.read_partitions(self.spark, self.path(table), STAGE_PARTITION, held, self.schemas.get(table)).select(cols)
 
     def _cleaned(self, table: str, start: str, end: str) -> DataFrame:
         """The (lazy) cleaning plan of one staging table, used for its schema."""
@@ -212,8 +228,8 @@ class IntervalPipeline:
             return clean_green(self.raw["green"], self.payments, start, end)
         return clean_fhv(self.raw["fhv"], start, end)
 
-    def run(self, start: str, end: str) -> None:
-        """Clean the three services for the interval, then refresh the report.
+    def clean(self, start: str, end: str) -> None:
+        """Clean the three services for the interval.
 
         The three cleanings are independent Spark jobs and are submitted
         together, so the cluster works on all of them at once.
@@ -222,8 +238,28 @@ class IntervalPipeline:
             done = [pool.submit(step, start, end) for step in (self.clean_yellow, self.clean_green, self.clean_fhv)]
             for f in done:
                 f.result()
+
+    def run(self, start: str, end: str) -> None:
+        """Clean the three services for the interval, then refresh the report."""
+        self.clean(start, end)
         self.report(start, end)
 
+    def backfill(self, intervals: list[tuple[str, str]]) -> None:
+        """Run intervals of whole days that do not overlap, in order.
+
+        A report reads the days of its own interval alone, so it is made while
+        the next interval is cleaned.
+        """
+        with ThreadPoolExecutor(max_workers=1) as reports:
+            last = None
+            for start, end in intervals:
+                self.clean(start, end)
+                if last:
+                    last.result()
+                last = reports.submit(self.report, start, end)
+            if last:
+                last.result()
+
     def report_table(self) -> DataFrame:
         return writers.read_table(self.spark, self.path("trips_report")).select(REPORT_COLUMNS)
 
@@ -372,8 +408,7 @@ def interval_backfill_job(spark: SparkSession, base: str, first_month: str = "20
     """Run the pipeline month by month over a range, ``passes`` times; return the report."""
     pipe = open_pipeline(spark, base, "interval_backfill")
     for _ in range(passes):
-        for start, end in month_intervals(first_month, last_month):
-            pipe.run(start, end)
+        pipe.backfill(month_intervals(first_month, last_month))
     return pipe.report_table()
 
 
