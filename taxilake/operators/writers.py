@@ -10,6 +10,7 @@ writer per table is assumed; every merge here is safe to rerun.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def swap_partitions(new_parts: DataFrame, path: str, partition_by: str,
     change concerns. ``new_parts`` may have no rows at all, and may read the
     partitions that it replaces.
     """
-    before = {r[0] for r in touched.select(_partition_names(partition_by)).distinct().collect()} if touched is not None else set()
+    before = {r[0] for r in touched.select(partition_names(partition_by)).distinct().collect()} if touched is not None else set()
     written = overwrite_partitions(new_parts, path, partition_by, sort_cols)
     for value in before - written:
         _empty_partition(new_parts, path, partition_by, value)
@@ -210,14 +211,14 @@ def replace_interval(spark: SparkSession, rows: DataFrame, path: str, ts_col: st
     swap_partitions(kept.unionByName(rows), path, partition_by, sort_cols, touched)
 
 
-def _partition_names(partition_by: str) -> Column:
+def partition_names(partition_by: str) -> Column:
     return F.coalesce(F.col(partition_by).cast("string"), F.lit(NULL_PARTITION))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str, sort_cols: list[str] | None = None) -> set[str]:
     """Replace exactly the partitions present in ``df`` and return their values; other partitions stay."""
     written = Observation()
-    (_clustered(df, partition_by, sort_cols).observe(written, F.collect_set(_partition_names(partition_by)).alias("values"))
+    (_clustered(df, partition_by, sort_cols).observe(written, F.collect_set(partition_names(partition_by)).alias("values"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
     return set(written.get["values"])
 
@@ -228,6 +229,15 @@ def interval_predicate(ts_col: str, start: str, end: str) -> Column:
     return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
 
 
+@dataclass(frozen=True)
+class Inserted:
+    """What an insert-only merge did: rows added, and stored keys read to find the known ones."""
+    rows_inserted: int
+    rows_read: int
+    bytes_read: int
+    partitions: frozenset[str]
+
+
 def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str) -> None:
     """Insert-only merge: append batch rows whose key is not yet in the target.
 
@@ -237,3 +247,25 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str)
         existing = read_table(spark, path).select(key)
         batch = batch.join(existing, key, "left_anti")
     append(batch, path)
+
+
+def insert_new_partitioned_keys(spark: SparkSession, batch: DataFrame, path: str, key: str, partition_by: str,
+                                among: set[str]) -> Inserted:
+    """:func:`insert_new_keys` for a partitioned target whose equal keys always share a partition.
+
+    ``among`` names the partitions with rows that ``batch``, which has some,
+    shares with the target. Only their keys are read, so the work depends on
+    them and not on the whole target. Those that the batch repeats are stored
+    first: mostly a few, which then go to every task.
+    """
+    read, added = Observation(), Observation()
+    if among:
+        existing = read_partitions(spark, path, partition_by, among).select(key).observe(
+            read, F.count("*").alias("rows"), F.sum(F.octet_length(key)).alias("bytes"))
+        known = stage(existing.join(batch.select(key), key, "left_semi"))
+        batch = batch.join(known, key, "left_anti")
+    # Counted after the last shuffle, so a repeated task counts once.
+    (_clustered(batch, partition_by, None).observe(added, F.count("*").alias("rows"), F.collect_set(partition_names(partition_by)).alias("values"))
+     .write.mode("append").partitionBy(partition_by).parquet(path))
+    found = read.get if among else {}
+    return Inserted(added.get["rows"], found.get("rows") or 0, found.get("bytes") or 0, frozenset(added.get["values"]))

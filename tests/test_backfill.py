@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from taxilake.operators import writers
-from taxilake.plans import interval
+from taxilake.plans import interval, monthly_loader
 
 STAGES = ("yellow_trips", "green_trips", "fhv_trips")
 
@@ -63,3 +63,27 @@ def test_a_merge_computes_its_batch_once(spark, scratch):
         before = seen.value
         merge(spark, rows(12), path, ["id"], "part")
         assert seen.value - before == 12 and writers.read_table(spark, path).count() == 12
+
+
+def _green_file(spark, folder, month, days, late=()):
+    """A headed CSV file of made-up green trips: one for each day, and late ones from other months."""
+    schema = monthly_loader.loader_schema("green")
+    at = [f"{month}-{d:02d} 08:00:00" for d in days] + list(late)
+    rows = [[t if f.name in ("lpep_pickup_datetime", "lpep_dropoff_datetime") else "1" for f in schema.fields] for t in at]
+    path = f"{folder}/green_tripdata_{month}.csv"
+    spark.createDataFrame(rows, ", ".join(f"{n} string" for n in schema.fieldNames())).coalesce(1).write.option("header", True).csv(path)
+    return path
+
+
+def test_a_load_reads_the_keys_of_its_own_months(spark, scratch):
+    loader = monthly_loader.MonthlyLoader(spark, "green", f"{scratch}/tables")
+    files = [_green_file(spark, scratch, f"2024-0{m}", range(1, 11), late) for m, late in
+             ((1, []), (2, ["2024-01-05 08:00:00", "2024-01-05 09:00:00"]), (3, ["2024-02-11 08:00:00"]), (4, []))]
+    files.append(_green_file(spark, scratch, "2024-05", []))
+    first = [loader.load(path, f"file-{k}") for k, path in enumerate(files)]
+    # The second file repeats one trip of January and brings another one late.
+    assert [(x.rows_inserted, x.rows_read) for x in first] == [(10, 0), (11, 10), (11, 10), (10, 0), (0, 0)]
+    reopened = monthly_loader.MonthlyLoader(spark, "green", f"{scratch}/tables")
+    again = [reopened.load(path, "again") for path in files]
+    assert [(x.rows_inserted, x.rows_read) for x in again] == [(0, 11), (0, 22), (0, 21), (0, 10), (0, 0)]
+    assert reopened.table().count() == 42 and reopened.table().columns == reopened.columns()
