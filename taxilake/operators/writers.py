@@ -140,6 +140,13 @@ def stage(batch: DataFrame) -> DataFrame:
     return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
+def stage_partitioned(batch: DataFrame, partition_by: str) -> tuple[DataFrame, set[str]]:
+    """:func:`stage`, and the values of ``partition_by`` that the batch holds."""
+    seen = Observation()
+    staged = stage(batch.observe(seen, F.collect_set(partition_names(partition_by)).alias("values")))
+    return staged, set(seen.get["values"])
+
+
 def _align(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give both sides the union of their columns (new columns are null in old rows)."""
     both = target.unionByName(batch, allowMissingColumns=True)

@@ -8,7 +8,7 @@ Jobs that must store a table write it under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.functions.casts import MONEY, lenient_code, to_money
@@ -124,19 +124,23 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
 DEDUP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 
 
-def enrich_dedup(unioned: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per (vendor, pickup time, pickup zone, service) with a surrogate id.
+def dedup_order() -> list[Column]:
+    """The copy of a trip that stays: the earliest dropoff (nulls last), then the smallest dropoff zone and total.
 
-    The earliest dropoff wins (nulls last), then the smallest dropoff zone and
-    total; the remaining columns break any further tie so reruns agree.
+    The remaining columns break any further tie so reruns agree.
     """
-    order = [F.col(c).asc_nulls_last() for c in
-             ["dropoff_datetime", "dropoff_location_id", "total_amount", "rate_code_id", "passenger_count",
-              "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
-              "improvement_surcharge", "payment_type", "trip_type", "store_and_fwd_flag"]]
-    deduped = keep_first(unioned, DEDUP_KEY, order)
-    keyed = (deduped.withColumn("trip_id", surrogate_key(deduped, DEDUP_KEY))
-             .withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0))))
+    return [F.col(c).asc_nulls_last() for c in
+            ["dropoff_datetime", "dropoff_location_id", "total_amount", "rate_code_id", "passenger_count",
+             "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+             "improvement_surcharge", "payment_type", "trip_type", "store_and_fwd_flag"]]
+
+
+def enrich_dedup(unioned: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per (vendor, pickup time, pickup zone, service) with a surrogate id."""
+    # Unknown payments read 0 before copies are compared, as they do in the stored fact.
+    unioned = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
+    deduped = keep_first(unioned, DEDUP_KEY, dedup_order())
+    keyed = deduped.withColumn("trip_id", surrogate_key(deduped, DEDUP_KEY))
     labels = payments.select(F.col("payment_type"), F.col("description").alias("payment_type_description"))
     joined = lookup(keyed, labels, "payment_type", "left")
     return joined.select(
