@@ -8,7 +8,7 @@ Jobs that must store a table write it under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.functions.casts import MONEY, lenient_code, to_money
@@ -124,30 +124,28 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
 DEDUP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 
 
-def dedup_order() -> list[Column]:
-    """The copy of a trip that stays: the earliest dropoff (nulls last), then the smallest dropoff zone and total.
+# The copy of a trip that stays has the first of these, nulls last: the earliest dropoff, then the
+# smallest dropoff zone and total. The remaining columns break any further tie so reruns agree.
+DEDUP_ORDER = ["dropoff_datetime", "dropoff_location_id", "total_amount", "rate_code_id", "passenger_count",
+               "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+               "improvement_surcharge", "payment_type", "trip_type", "store_and_fwd_flag"]
 
-    The remaining columns break any further tie so reruns agree.
+
+def enrich_dedup(unioned: DataFrame, payments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (vendor, pickup time, pickup zone, service) with a surrogate id.
+
+    Columns named in ``keep`` pass through behind the others.
     """
-    return [F.col(c).asc_nulls_last() for c in
-            ["dropoff_datetime", "dropoff_location_id", "total_amount", "rate_code_id", "passenger_count",
-             "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
-             "improvement_surcharge", "payment_type", "trip_type", "store_and_fwd_flag"]]
-
-
-def enrich_dedup(unioned: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per (vendor, pickup time, pickup zone, service) with a surrogate id."""
-    # Unknown payments read 0 before copies are compared, as they do in the stored fact.
-    unioned = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
-    deduped = keep_first(unioned, DEDUP_KEY, dedup_order())
-    keyed = deduped.withColumn("trip_id", surrogate_key(deduped, DEDUP_KEY))
+    deduped = keep_first(unioned, DEDUP_KEY, [F.col(c).asc_nulls_last() for c in DEDUP_ORDER])
+    keyed = (deduped.withColumn("trip_id", surrogate_key(deduped, DEDUP_KEY))
+             .withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0))))
     labels = payments.select(F.col("payment_type"), F.col("description").alias("payment_type_description"))
     joined = lookup(keyed, labels, "payment_type", "left")
     return joined.select(
         "trip_id", "vendor_id", "service_type", "rate_code_id", "pickup_location_id", "dropoff_location_id",
         "pickup_datetime", "dropoff_datetime", "store_and_fwd_flag", "passenger_count", "trip_distance",
         "trip_type", *CHARGES_GREEN, "payment_type",
-        F.coalesce(F.col("payment_type_description"), F.lit("Unknown")).alias("payment_type_description"))
+        F.coalesce(F.col("payment_type_description"), F.lit("Unknown")).alias("payment_type_description"), *keep)
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
@@ -155,10 +153,11 @@ def dim_zones(zones: DataFrame) -> DataFrame:
     return zones.select(F.col("locationid").cast("int").alias("location_id"), "borough", "zone", "service_zone")
 
 
-def fact_trips(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:
+def fact_trips(trips: DataFrame, zones_dim: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Deduplicated trips with pickup and dropoff zones and a duration in minutes.
 
-    Unknown zone ids keep the trip with null names.
+    Unknown zone ids keep the trip with null names. Columns named in ``keep``
+    pass through behind the others.
     """
     pu = zones_dim.select(F.col("location_id").alias("pickup_location_id"),
                           F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
@@ -166,7 +165,7 @@ def fact_trips(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:
                           F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone"))
     df = lookup(lookup(trips, pu, "pickup_location_id"), do, "dropoff_location_id")
     df = df.withColumn("trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
-    return df.select([name for name, _ in FACT_CONTRACT])
+    return df.select(*[name for name, _ in FACT_CONTRACT], *keep)
 
 
 def dim_vendors(fact: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from taxilake.sources.files import month_sequence
 REPORT = "file_month date, service_type string, revenue_month date, added_trips long, revised_trips long, revenue_change decimal(28,3)"
 # A stored trip counts as revised when one of these changes.
 REVISED = ["dropoff_datetime", "dropoff_location_id", "total_amount"]
+# The fact reads an unknown payment as 0, but copies are compared by what their files say.
+UNPAID = "payment_unknown"
 
 
 class MonthlyWarehouse:
@@ -38,8 +40,9 @@ class MonthlyWarehouse:
 
     def load(self, green: DataFrame, yellow: DataFrame) -> DataFrame:
         """Merge raw trips into both tables; what changed, by service and pickup month."""
-        trips = W.enrich_dedup(W.union_trips(W.stage_green(green), W.stage_yellow(yellow)), self.payments)
-        batch, months = writers.stage_partitioned(W.with_month_partition(W.fact_trips(trips, self.zones)), W.FACT_PARTITION)
+        union = W.union_trips(W.stage_green(green), W.stage_yellow(yellow)).withColumn(UNPAID, F.col("payment_type").isNull())
+        trips = W.fact_trips(W.enrich_dedup(union, self.payments, (UNPAID,)), self.zones, (UNPAID,))
+        batch, months = writers.stage_partitioned(W.with_month_partition(trips), W.FACT_PARTITION)
         self.schema = batch.schema
         changes, changed = writers.stage_partitioned(self._changes(batch, months & self.months), W.FACT_PARTITION)
         new = changes.select(self.schema.fieldNames())
@@ -67,7 +70,8 @@ class MonthlyWarehouse:
             copies = self._stored(months).join(batch.select("trip_id"), "trip_id", "left_semi")
             both = both.unionByName(copies.withColumn("was", kept).withColumn("stored", F.lit(True)))
         trip = Window.partitionBy("trip_id")
-        first = F.row_number().over(trip.orderBy(*W.dedup_order(), F.desc("stored")))
+        order = [F.when(~F.col(UNPAID), F.col(c)) if c == "payment_type" else F.col(c) for c in W.DEDUP_ORDER]
+        first = F.row_number().over(trip.orderBy(*[c.asc_nulls_last() for c in order], F.desc("stored")))
         return (both.withColumns({"place": first, "was": F.max("was").over(trip)})
                 .where("place = 1 and not stored").drop("place", "stored"))
 

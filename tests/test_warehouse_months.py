@@ -50,3 +50,13 @@ def test_a_better_copy_revises_a_stored_trip(spark, data_root, scratch):
         assert [(r.added_trips, r.revised_trips, r.revenue_change) for r in tables.load(rows, none).collect()] == expected
     stored = tables.fact_table().collect()
     assert len(stored) == 1 and stored[0].total_amount is None
+
+
+def test_copies_are_compared_by_their_own_payment(spark, data_root, scratch):
+    inputs = W.load_inputs(spark, os.path.join(data_root, "sf0.001"))
+    tables = MonthlyWarehouse(spark, scratch, inputs["zones"], inputs["payments"])
+    trip = inputs["green"].where("VendorID is not null").limit(1).persist()
+    unknown, paid = (trip.withColumn("payment_type", F.lit(p).cast("string")) for p in (None, "2"))
+    for rows, payment in ((unknown, 0), (paid, 2), (unknown, 2)):
+        assert tables.load(rows, inputs["yellow"].limit(0)).where("revised_trips > 0").count() == 0
+        assert [r.payment_type for r in tables.fact_table().collect()] == [payment]
