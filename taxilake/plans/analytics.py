@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from taxilake.functions.time import duration_hours
 from taxilake.operators.lookups import lookup
 from taxilake.sources.seeds import ZONE_SCHEMA, read_seed
-from taxilake.sources.tables import read_table, register_in_place, table_path
+from taxilake.sources.tables import external_table, read_table, table_path
 
 
 def _ts(value: str):
@@ -165,8 +165,8 @@ def largest_tip_dropoff_zone_job(spark: SparkSession, base: str, month: str = "2
 
 def table_row_count_job(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the yellow files, registered and queried in place as a named table."""
-    view = register_in_place(spark, base, "yellow_tripdata", "yellow_tripdata_external")
-    return spark.sql(f"SELECT CAST(count(*) AS BIGINT) AS row_count FROM {view}")
+    table = external_table(spark, table_path(base, "yellow_tripdata"), "yellow_tripdata_external")
+    return spark.sql(f"SELECT CAST(count(*) AS BIGINT) AS row_count FROM {table}")
 
 
 def zero_fare_count_job(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxilake.operators import writers
 from taxilake.session import work_path
-from taxilake.sources.paged_api import decode_records, pages_before_first_empty
+from taxilake.sources.paged_api import RECORD_SCHEMA, decode_records, pages_before_first_empty
 from taxilake.sources.tables import read_table
 
 
@@ -40,6 +40,24 @@ def ingest_paged_api_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Pages are stored in groups of this many, so a run rewrites those it has read.
+PAGES_PER_GROUP = 500
+
+
+def store_run(spark: SparkSession, pages: DataFrame, run: int, path: str) -> None:
+    """Let the pages that a run reads replace what is stored for their numbers; others stay."""
+    trips = ingest(pages).select(F.lit(run).cast("long").alias("run"), "*", F.expr(f"page div {PAGES_PER_GROUP}").alias("page_group"))
+    writers.delete_insert(spark, trips, path, ["page"], "page_group")
+
+
+def refresh_api_trips_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest run after run of a growing endpoint; the stored trips after the last one."""
+    runs, path = read_table(spark, base, "api_page_runs"), work_path(spark, "api_trips_refreshed")
+    for run in sorted(r.run for r in runs.select("run").distinct().collect()):
+        store_run(spark, runs.where(F.col("run") == run), run, path)
+    return writers.read_table(spark, path).select("run", "page", *RECORD_SCHEMA.fieldNames())
+
+
 def api_dataset_time_range_job(spark: SparkSession, base: str) -> DataFrame:
     """Time range of the ingested trips."""
     return dataset_time_range(ingest(read_table(spark, base, "api_pages")))

@@ -3,23 +3,21 @@
 Pages 1, 2, 3, ... are requested until the first page that is missing or holds
 an empty JSON array; pages after it are ignored even if they hold records.
 
-Two entry points share the decoding:
-
-* :func:`pages_before_first_empty` takes pages already fetched (a DataFrame of
-  ``page, body``) and finds the stop page with joins and one aggregate.
-* :func:`fetch_pages` fetches from a live endpoint on the executors, one wave of
-  page numbers at a time, stopping after the wave that contains the first empty
-  page. Each wave is appended to a staging table so nothing is fetched twice.
+The ``paged_json`` data source fetches ranges of page numbers on the executors.
+:func:`read_pages` stores what it fetched, and :func:`pages_before_first_empty`
+finds the stop page among stored pages with joins and one aggregate.
 """
 
 from __future__ import annotations
 
+import json
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField, StructType)
 
 # Fields of one trip record returned by the endpoint.
@@ -74,7 +72,7 @@ def decode_records(pages: DataFrame) -> DataFrame:
 
 
 def http_fetcher(url_template: str, timeout_s: float = 30.0, retries: int = 3) -> Callable[[int], str | None]:
-    """A fetcher for ``url_template.format(page=n)``; None for a missing page (HTTP 404)."""
+    """A fetcher for ``url_template.format(page=n)``; None for a missing page (HTTP 404, or no such ``file:`` page)."""
     def fetch(page: int) -> str | None:
         last_error: Exception | None = None
         for _ in range(retries):
@@ -86,33 +84,55 @@ def http_fetcher(url_template: str, timeout_s: float = 30.0, retries: int = 3) -
                     return None
                 last_error = err
             except OSError as err:
+                if isinstance(getattr(err, "reason", None), FileNotFoundError):
+                    return None
                 last_error = err
         raise RuntimeError(f"page {page} failed after {retries} attempts") from last_error
     return fetch
 
 
-def fetch_pages(spark: SparkSession, fetcher: Callable[[int], str | None], staging: str,
-                wave: int = 64) -> DataFrame:
-    """Fetch pages on the executors in waves until a wave holds the first empty page.
+class PagedJson(DataSource):
+    """``spark.read.format("paged_json")``: pages of an endpoint as ``page, body``.
 
-    Returns the fetched pages before the first empty or missing one. The
-    driver only sees one number per wave (the smallest empty page).
+    Options: ``url`` with ``{page}`` for the number, and ``pagesPerTask``. Every
+    task stops at the first page of its range that is missing or empty, so a gap
+    in the middle ends one range alone; :func:`read_pages` drops what lies behind.
     """
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            bodies = [fetcher(int(p)) for p in pdf["id"]]
-            out = pd.DataFrame({"page": pdf["id"].astype("int64"), "body": bodies})
-            yield out[out["body"].notna()]
-
-    first = 1
-    while True:
-        numbers = spark.range(first, first + wave, numPartitions=max(1, min(wave, 16)))
-        fetched = numbers.mapInPandas(fetch_partition, PAGE_SCHEMA)
-        fetched.write.mode("append").parquet(staging)
-        got = spark.read.parquet(staging).filter((F.col("page") >= first) & (F.col("page") < first + wave))
-        present = got.agg(F.count("*").alias("n"), F.min(F.when(_is_empty(F.col("body")), F.col("page")))
-                          .alias("first_empty")).first()
-        if present["first_empty"] is not None or present["n"] < wave:
-            break
-        first += wave
-    return pages_before_first_empty(spark.read.parquet(staging))
+
+    @classmethod
+    def name(cls) -> str:
+        return "paged_json"
+
+    def schema(self) -> StructType:
+        return PAGE_SCHEMA
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return PageReader(self.options["url"], int(self.options.get("pagesPerTask", 50)))
+
+
+class PageReader(DataSourceReader):
+    def __init__(self, url: str, per_task: int):
+        self.url, self.per_task = url, per_task
+
+    def partitions(self) -> list[InputPartition]:
+        """Ranges up to a page without records, found by doubling: the stop page is that one or before it."""
+        fetch, end = http_fetcher(self.url), self.per_task
+        while json.loads(fetch(end) or "[]"):
+            end *= 2
+        return [InputPartition(first) for first in range(1, end + 1, self.per_task)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[int, str]]:
+        fetch = http_fetcher(self.url)
+        for page in range(partition.value, partition.value + self.per_task):
+            body = fetch(page)
+            if not json.loads(body or "[]"):
+                return
+            yield page, body
+
+
+def read_pages(spark: SparkSession, url: str, staging: str, per_task: int = 50) -> DataFrame:
+    """Pages of an endpoint up to its first missing or empty one, each fetched once and stored in ``staging``."""
+    spark.dataSource.register(PagedJson)
+    pages = spark.read.format("paged_json").option("url", url).option("pagesPerTask", per_task).load()
+    pages.write.parquet(staging)
+    return pages_before_first_empty(spark.read.schema(PAGE_SCHEMA).parquet(staging))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw trip tables and the pickup / dropoff time columns of each service.
@@ -21,8 +23,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def register_in_place(spark: SparkSession, base: str, name: str, view: str | None = None) -> str:
-    """Expose a table's files as a named table queried in place (no copy)."""
-    view = view or name
-    spark.read.parquet(table_path(base, name)).createOrReplaceTempView(view)
-    return view
+def external_table(spark: SparkSession, path: str, name: str) -> str:
+    """Register files as a catalog table that is queried in place; return the table's name.
+
+    Every session of the catalog finds it by name. Folders such as ``day=...``
+    become partitions, so filters on them read those folders alone. The name
+    ends in a number for the path, so equal names over other files stay apart.
+    """
+    table = f"{name}_{zlib.crc32(path.encode()):08x}"
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    return table

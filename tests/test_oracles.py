@@ -48,6 +48,7 @@ CASES = [
     ("clean_fhv_interval", I.clean_fhv_interval_job, IS.CLEAN_FHV_INTERVAL_SQL, False),
     ("daily_trips_report", I.daily_trips_report_job, IS.DAILY_TRIPS_REPORT_SQL, False),
     ("ingest_paged_api", P.ingest_paged_api_job, PS.INGEST_PAGED_API_SQL, False),
+    ("refresh_api_trips", P.refresh_api_trips_job, PS.REFRESH_API_TRIPS_SQL, False),
     ("api_dataset_time_range", P.api_dataset_time_range_job, PS.API_DATASET_TIME_RANGE_SQL, False),
     ("api_credit_card_share", P.api_credit_card_share_job, PS.API_CREDIT_CARD_SHARE_SQL, False),
     ("api_total_tips", P.api_total_tips_job, PS.API_TOTAL_TIPS_SQL, False),

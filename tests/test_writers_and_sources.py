@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from taxilake.operators import writers
 from taxilake.plans import interval, lake, warehouse
 from taxilake.sources.files import read_drifting_parquet, widen
-from taxilake.sources.paged_api import fetch_pages, pages_before_first_empty
+from taxilake.sources.paged_api import decode_records, pages_before_first_empty, read_pages
+from taxilake.sources.tables import external_table
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 SCHEMA = "k string, ts timestamp_ntz, v int, day date"
@@ -125,11 +126,28 @@ def test_pages_stop_at_first_empty_page(spark, scratch):
     pages = spark.createDataFrame([(p, json.dumps(b)) for p, b in bodies.items()], "page long, body string")
     assert sorted(r.page for r in pages_before_first_empty(pages).collect()) == [1, 2]
 
-    def fetch(page):
-        return json.dumps(bodies[page]) if page in bodies else None
 
-    fetched = fetch_pages(spark, fetch, os.path.join(scratch, "pages"), wave=2)
-    assert sorted(r.page for r in fetched.collect()) == [1, 2]
+@pytest.mark.parametrize("missing,expected", [([], 9), ([4], 3), ([1], 0), ([8], 7)])
+def test_an_endpoint_is_read_up_to_its_first_gap(spark, scratch, missing, expected):
+    # Made-up endpoint: nine pages with records, an empty one, and two stale pages behind it.
+    for page in range(1, 13):
+        if page not in missing:
+            with open(os.path.join(scratch, f"{page}.json"), "w") as f:
+                json.dump([] if page == 10 else [{"vendor_name": f"v{page}"}], f)
+    pages = read_pages(spark, f"file://{scratch}/{{page}}.json", os.path.join(scratch, "pages"), per_task=2)
+    assert sorted(r.page for r in pages.collect()) == list(range(1, expected + 1))
+    assert sorted(r.vendor_name for r in decode_records(pages).collect()) == [f"v{k}" for k in range(1, expected + 1)]
+
+
+def test_an_external_table_is_found_by_name_and_pruned(spark, scratch):
+    path = os.path.join(scratch, "files")
+    _rows(spark, [(f"k{d}", _t(d), d) for d in range(1, 6)]).write.partitionBy("day").parquet(path)
+    name = external_table(spark, path, "trips_in_place")
+    day = spark.newSession().table(name).where("day = date'2024-03-02'")
+    assert [r.k for r in day.collect()] == ["k2"]
+    assert "PartitionFilters: [isnotnull(day" in day._jdf.queryExecution().executedPlan().toString()
+    _rows(spark, [("k9", _t(9), 9)]).write.mode("append").partitionBy("day").parquet(path)
+    assert external_table(spark, path, "trips_in_place") == name and spark.table(name).count() == 6
 
 
 def test_drifting_schemas_widen_and_fill(spark, scratch):
