@@ -35,10 +35,12 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     the shard in which its middle byte falls, so a shard misses its target by at
     most half a row at each end. Slots count from 0 without gaps. Equal rows are
     separate rows; an empty table gives no rows. With fewer rows than shards, or
-    rows larger than a target, some shards stay empty.
+    rows larger than a target, some shards stay empty. Columns named ``shard``
+    or ``slot`` that ``docs`` already has are replaced.
     """
-    order = [id_col, "_crc32", "_size"]
-    sized = docs.withColumn("_size", byte_size(text_col)).withColumn("_crc32", text_crc32(text_col))
+    order = ["_id", "_crc32", "_size"]
+    # The document stays in one column, so its own names meet none of those below.
+    sized = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id"), byte_size(text_col).alias("_size"), text_crc32(text_col).alias("_crc32"))
     # The generated number holds the partition above bit 33 and the row's place in it below.
     number = F.monotonically_increasing_id()
     placed = save(sized.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_number", number), "shard-order", "zstd")
@@ -60,7 +62,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
                             F.coalesce(F.sum(F.expr("last - first + 1")).over(earlier), F.lit(0)).alias("_before")), "shard-runs")
     mine = (F.col("_part") == F.col("_of")) & F.col("_row").between(F.col("_first"), F.col("_last"))
     return placed.join(F.broadcast(runs), mine).select(
-        *docs.columns, F.col("_shard").alias("shard"), (F.col("_before") + F.col("_row") - F.col("_first")).alias("slot"))
+        *[F.col("_doc")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")], F.col("_shard").alias("shard"), (F.col("_before") + F.col("_row") - F.col("_first")).alias("slot"))
 
 
 def shard_documents_job(spark: SparkSession, base: str) -> DataFrame:
