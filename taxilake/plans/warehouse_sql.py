@@ -138,3 +138,56 @@ SELECT DISTINCT vendor_id, CASE vendor_id WHEN 1 THEN 'Creative Mobile Technolog
                                           WHEN 2 THEN 'VeriFone Inc.' WHEN 4 THEN 'Unknown/Other' END AS vendor_name
 FROM ({BUILD_TRIP_FACT_SQL})
 """
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH f AS (SELECT * FROM ({BUILD_TRIP_FACT_SQL}) WHERE dropoff_datetime > pickup_datetime),
+ends AS (SELECT service_type, pickup_datetime AS t, 1 AS change FROM f UNION ALL SELECT service_type, dropoff_datetime, -1 FROM f),
+steps AS (SELECT service_type, t, sum(change) AS change FROM (
+            FROM ends UNION ALL
+            SELECT service_type, unnest(generate_series(date_trunc('hour', min(t)), max(t), INTERVAL 1 HOUR)), 0 FROM ends GROUP BY 1)
+          GROUP BY ALL),
+counts AS (SELECT service_type, t, sum(change) OVER w AS n, lead(t) OVER w AS until FROM steps WINDOW w AS (PARTITION BY service_type ORDER BY t))
+SELECT service_type, date_trunc('hour', t) AS hour_start, CAST(max(n) AS BIGINT) AS peak_trips, first(t ORDER BY n DESC, t) AS peak_at,
+       sum(n * date_diff('microsecond', t, until)) / 6e7 AS trip_minutes
+FROM counts WHERE n > 0 GROUP BY 1, 2
+"""
+
+
+def _contents(target: str, model: str, sql: str, where: str = "true") -> str:
+    pickup = "NULL::TIMESTAMP" if model.startswith(("dim", "monthly")) else "{}(pickup_datetime)"
+    total = {"monthly_zone_revenue": "sum(revenue_monthly_total_amount)"}.get(
+        model, "NULL" if model.startswith("dim") or model == "stage_fhv_trips" else "sum(total_amount)")
+    return (f"SELECT '{target}' AS target, '{model}' AS model, count(*) AS row_count, {pickup.format('min')} AS first_pickup, "
+            f"{pickup.format('max')} AS last_pickup, CAST({total} AS DOUBLE) AS total_amount FROM ({sql}) WHERE {where}")
+
+
+_ONE_MONTH = "pickup_datetime >= '2023-01-01' AND pickup_datetime < '2023-02-01'"
+_TRIP_MODELS = {"stage_green_trips": STAGE_GREEN_TRIPS_SQL, "stage_yellow_trips": STAGE_YELLOW_TRIPS_SQL, "stage_fhv_trips": STAGE_FHV_TRIPS_SQL,
+                "union_trips": UNION_TRIPS_SQL, "enrich_dedup_trips": ENRICH_DEDUP_TRIPS_SQL, "build_trip_fact": BUILD_TRIP_FACT_SQL}
+
+# Copies of a trip share their pickup time, so a target of one month holds that month's rows of the whole warehouse.
+BUILD_WAREHOUSE_TARGETS_SQL = " UNION ALL ".join([
+    *[_contents("prod", m, s) for m, s in _TRIP_MODELS.items()], *[_contents("dev", m, s, _ONE_MONTH) for m, s in _TRIP_MODELS.items()],
+    *[_contents(t, "dim_zones", DIM_ZONES_SQL) for t in ("prod", "dev")],
+    _contents("prod", "dim_vendors", DIM_VENDORS_SQL),
+    _contents("dev", "dim_vendors", f"SELECT DISTINCT vendor_id FROM ({BUILD_TRIP_FACT_SQL}) WHERE {_ONE_MONTH}"),
+    _contents("prod", "monthly_zone_revenue", MONTHLY_ZONE_REVENUE_SQL),
+    _contents("dev", "monthly_zone_revenue", MONTHLY_ZONE_REVENUE_SQL, "revenue_month = DATE '2023-01-01'")])
+
+
+def _quarantined(service: str, provider: str, pickup: str, dropoff: str) -> str:
+    return f"""
+SELECT '{service}' AS taxi_type, source_file, extracted_at, CAST({provider} AS VARCHAR) AS provider, {pickup} AS pickup_datetime,
+       {dropoff} AS dropoff_datetime, CAST(PULocationID AS INT) AS pickup_location_id, CAST(DOLocationID AS INT) AS dropoff_location_id,
+       concat_ws(',', CASE WHEN {provider} IS NULL THEN 'no_provider' END, CASE WHEN PULocationID IS NULL THEN 'no_pickup_zone' END,
+                 CASE WHEN DOLocationID IS NULL THEN 'no_dropoff_zone' END,
+                 CASE WHEN PULocationID NOT IN (SELECT locationid FROM taxi_zones) THEN 'unknown_pickup_zone' END,
+                 CASE WHEN DOLocationID NOT IN (SELECT locationid FROM taxi_zones) THEN 'unknown_dropoff_zone' END,
+                 CASE WHEN {dropoff} < {pickup} THEN 'time_order' END) AS reasons
+FROM {service}_tripdata WHERE reasons <> ''"""
+
+
+QUARANTINE_LANDED_TRIPS_SQL = " UNION ALL ".join([
+    _quarantined("yellow", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+    _quarantined("green", "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+    _quarantined("fhv", "dispatching_base_num", "pickup_datetime", "dropoff_datetime")])

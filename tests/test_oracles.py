@@ -12,6 +12,7 @@ from taxilake.plans import api_trips_sql as PS
 from taxilake.plans import audits as U
 from taxilake.plans import interval as I
 from taxilake.plans import interval_sql as IS
+from taxilake.plans import occupancy, quarantine, targets
 from taxilake.plans import warehouse as W
 from taxilake.plans import warehouse_sql as WS
 from tests.oracle import assert_matches
@@ -29,6 +30,9 @@ CASES = [
     ("mart_row_count", W.mart_row_count_job, WS.MART_ROW_COUNT_SQL, False),
     ("dim_zones", W.dim_zones_job, WS.DIM_ZONES_SQL, False),
     ("dim_vendors", W.dim_vendors_job, WS.DIM_VENDORS_SQL, False),
+    ("trips_under_way", occupancy.trips_under_way_job, WS.TRIPS_UNDER_WAY_SQL, False),
+    ("build_warehouse_targets", targets.build_warehouse_targets_job, WS.BUILD_WAREHOUSE_TARGETS_SQL, False),
+    ("quarantine_landed_trips", quarantine.quarantine_landed_trips_job, WS.QUARANTINE_LANDED_TRIPS_SQL, False),
     ("short_trip_count", A.short_trip_count_job, AS.SHORT_TRIP_COUNT_SQL, False),
     ("longest_trip_distance", A.longest_trip_distance_job, AS.LONGEST_TRIP_DISTANCE_SQL, False),
     ("top_pickup_zone_on_day", A.top_pickup_zone_on_day_job, AS.TOP_PICKUP_ZONE_ON_DAY_SQL, False),
