@@ -86,9 +86,44 @@ def read_csv_typed(spark: SparkSession, paths: list[str], schema: StructType) ->
             .withColumn("_source_path", F.col("_metadata.file_path")))
 
 
-def read_csv_inferred(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Headed CSV with types inferred from the data (exploration only)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(paths)
+def read_csv_text(spark: SparkSession, paths: list[str], threads: int = 16) -> DataFrame:
+    """Headed CSV files as text columns, matched by the names in each file's own header.
+
+    Headers are read in parallel, and files with equal headers form one scan. An
+    empty field is null, as is a column that a file lacks; every line stays. The
+    file's path is kept in ``_source_path``.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        headers = list(pool.map(lambda p: tuple(spark.read.option("header", True).csv(p).columns), paths))
+    out = None
+    for header in dict.fromkeys(headers):
+        schema = StructType([StructField(name, StringType()) for name in header])
+        part = read_csv_typed(spark, [p for p, h in zip(paths, headers) if h == header], schema)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+# Types that text columns may have, narrowest first; the bits tell which kinds of values a column holds.
+_WHOLE, _NUMBER, _TIME, _TEXT = 1, 2, 4, 8
+
+
+def infer_column_types(text: DataFrame) -> list[tuple[str, str, int, int]]:
+    """Name, narrowest type, rows and nulls of each text column, from all of its values in one pass.
+
+    Types are ``bigint`` (whole numbers), ``double`` (numbers), ``timestamp``
+    (``yyyy-MM-dd HH:mm:ss``) and ``string``, also for a column of nulls alone.
+    """
+    def kind(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        return (F.when(c.isNull(), F.lit(None))
+                .when(c.rlike(r"^[+-]?[0-9]+$") & c.try_cast("bigint").isNotNull(), F.lit(_WHOLE))
+                .when(c.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), F.lit(_NUMBER))
+                .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & c.try_cast("timestamp_ntz").isNotNull(), F.lit(_TIME))
+                .otherwise(F.lit(_TEXT)))
+
+    found = text.agg(F.count("*"), *[x for c in text.columns for x in (F.bit_or(kind(c)), F.count(f"`{c}`"))]).first()
+    types = {_WHOLE: "bigint", _NUMBER: "double", _WHOLE | _NUMBER: "double", _TIME: "timestamp"}
+    return [(c, types.get(found[1 + 2 * i], "string"), found[0], found[0] - found[2 + 2 * i]) for i, c in enumerate(text.columns)]
 
 
 def snake_case(name: str) -> str:
