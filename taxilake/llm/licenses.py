@@ -10,7 +10,7 @@ breaks play no part.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,23 @@ def word_line(text: str | None) -> tuple[bytes, int]:
     return b" " + b" ".join(words) + b" ", len(words)
 
 
+def phrase_places(line: bytes, phrase: bytes) -> Iterator[int]:
+    """Where a phrase stands in a line of words, overlapping places included."""
+    at = line.find(phrase)
+    while at >= 0:
+        yield at
+        at = line.find(phrase, at + 1)
+
+
+def word_numbers(line: bytes, places: Iterable[int]) -> Iterator[int]:
+    """The numbers of the words that begin at ``places``, which must rise; the line is read once."""
+    before, number = 0, 0
+    for at in places:
+        number += line.count(b" ", before, at)
+        before = at
+        yield number
+
+
 def compile_template(template: str) -> re.Pattern[bytes]:
     """The automaton of a template, over a line of words. A leading mandatory word keeps the search fast."""
     out = []
@@ -95,15 +112,13 @@ def license_marks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                 line, n_words = word_line(text.as_py())
                 places, base, spans = [], set(), []
                 for phrase, label in named:
-                    at = line.find(phrase)
-                    while at >= 0:
-                        places.append(line.count(b" ", 0, at))
-                        base.add(label)
-                        at = line.find(phrase, at + 1)
+                    found = list(word_numbers(line, phrase_places(line, phrase)))
+                    places += found
+                    base |= {label} if found else set()
                 for label, automaton in automata:
-                    for m in automaton.finditer(line):
-                        first = line.count(b" ", 0, m.start())
-                        spans.append({"label": label, "first": first, "last": first + m[0].count(b" ") - 1})
+                    ends = [(m.start(), m[0].count(b" ")) for m in automaton.finditer(line)]
+                    spans += [{"label": label, "first": first, "last": first + words - 1}
+                              for first, (_, words) in zip(word_numbers(line, (at for at, _ in ends)), ends)]
                 rows.append((doc_id, n_words, len(places), min(places, default=None), max(places, default=None),
                              ",".join(sorted(base)), ",".join(sorted(base | {s["label"] for s in spans})),
                              1.0 if spans else 0.5 if base else 0.0, spans))
