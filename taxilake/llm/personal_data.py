@@ -52,20 +52,40 @@ def _literal(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _with_matches(df: DataFrame, patterns: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add one array per name with the value, start, end (code points) and text before of every match.
+# Places are summed over blocks of this many matches, so that a text with many of them is not read again for each.
+BLOCK = 64
+# The last two words of what comes before a match. Each word is tried once, however long it is.
+_LAST_WORDS = rf"(?<!{WORD})({WORD}++[\x20\x09-\x0D]++{WORD}++)[\x20\x09-\x0D]*+$"
+
+
+def _matches(name: str, context: bool) -> str:
+    """SQL for the value, start and end (code points) of every match in ``_<name>_hits``, and the two words before it.
+
+    The text between matches, ``_<name>_gaps``, gives their places. Arrays that a
+    lambda reads are bound to a name first: Spark would compute them for each element.
+    """
+    parts = f"zip_with(_{name}_hits, _{name}_gaps, (h, g) -> struct(h as value, g as gap, length(g) + coalesce(length(h), 0) as step))"
+    total = "aggregate(slice({}, {}, {}), 0, (s, x) -> s + x.step)"
+    starts = f"""aggregate(sequence(0, int(size(p) div {BLOCK})), array(0),
+        (s, b) -> concat(s, array(element_at(s, -1) + {total.format("p", f"b * {BLOCK} + 1", BLOCK)})))"""
+    end = f"get(v.starts, int(i div {BLOCK})) + {total.format('v.parts', f'i - i % {BLOCK} + 1', f'i % {BLOCK} + 1')}"
+    # Matches with a context are whole words, so two of them and the text between hold the two words.
+    before = """concat(coalesce(get(v.parts, i - 2).value, ''), coalesce(get(v.parts, i - 1).gap, ''), coalesce(get(v.parts, i - 1).value, ''), x.gap)"""
+    words = f", regexp_extract({before}, {_literal(_LAST_WORDS)}, 1) as before" if context else ""
+    return f"""flatten(transform(transform(array({parts}), p -> struct(p as parts, {starts} as starts)),
+        v -> transform(transform(slice(v.parts, 1, size(v.parts) - 1), (x, i) -> struct(x.value as value, {end} as end{words})),
+                       x -> struct(x.value as value, x.end - length(x.value) as start, x.end as end{', x.before as before' if context else ''}))))"""
+
+
+def _with_matches(df: DataFrame, patterns: dict[str, tuple[str, str]], context: str) -> DataFrame:
+    """Add one array of matches per name; those of the name ``context`` come with the words before them.
 
     ``patterns`` has a condition without which there is no match, and the pattern.
-    The text between matches gives their places.
     """
     for name, (hint, pattern) in patterns.items():
         df = df.withColumns({f"_{name}_hits": F.expr(f"case when {hint} then regexp_extract_all(text, {_literal(pattern)}, 0) else array() end"),
                              f"_{name}_gaps": F.expr(f"case when {hint} then split(text, {_literal(pattern)}, -1) else array('') end")})
-    for name in patterns:
-        df = df.withColumn(name, F.expr(f"""aggregate(transform(_{name}_hits, (h, i) -> struct(h as value, _{name}_gaps[i] as gap)),
-            struct(0 as at, '' as tail, cast(array() as array<struct<value:string,start:int,end:int,before:string>>) as found),
-            (s, x) -> struct(s.at + length(x.gap) + length(x.value) as at, right(concat(s.tail, x.gap, x.value), 48) as tail, concat(s.found, array(struct(x.value as value,
-                s.at + length(x.gap) as start, s.at + length(x.gap) + length(x.value) as end, right(concat(s.tail, x.gap), 48) as before))) as found)).found"""))
+    df = df.withColumns({name: F.expr(_matches(name, name == context)) for name in patterns})
     return df.drop(*[f"_{n}_{x}" for n in patterns for x in ("hits", "gaps")])
 
 
@@ -78,14 +98,18 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     empty one; rows that are equal in id and text have equal spans.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    rows = _with_matches(rows, {k: (HINTS[k], PATTERNS[k]) for k in BASE_KINDS} | {"candidates": ("text rlike '[0-9]'", CANDIDATE)})
+    rows = _with_matches(rows, {k: (HINTS[k], PATTERNS[k]) for k in BASE_KINDS} | {"candidates": ("text rlike '[0-9]'", CANDIDATE)}, "candidates")
     base = [f"transform(filter({k}, x -> {VALID[k]}), x -> struct(x.start as start, {i} as rank, x.end as end, '{k}' as kind))"
             for i, k in enumerate(BASE_KINDS)]
     found = save(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.expr(f"sort_array(concat({', '.join(base)}))").alias("base"),
                              "candidates"), "identifiers")
 
     # One row per word with a digit, without the marks around it. In contexts, all words with a digit are alike.
-    words = found.select("doc_id", "text_hash", "base", F.explode("candidates").alias("x")).select(
+    # Only the fixed forms near a block of words go with it.
+    blocks = found.where("size(candidates) > 0").select("doc_id", "text_hash", F.expr(f"""explode(transform(
+        transform(sequence(0, int((size(candidates) - 1) div {BLOCK})), b -> slice(candidates, b * {BLOCK} + 1, {BLOCK})),
+        w -> struct(w as words, filter(base, x -> x.end > w[0].start and x.start < element_at(w, -1).end) as base)))""").alias("block"))
+    words = blocks.select("doc_id", "text_hash", F.col("block.base").alias("base"), F.explode("block.words").alias("x")).select(
         "doc_id", "text_hash", "base", F.col("x.before").alias("before"),
         F.expr("regexp_extract(x.value, '[A-Za-z0-9].*[A-Za-z0-9]', 0)").alias("value"),
         F.expr("x.start + length(regexp_extract(x.value, '^[^A-Za-z0-9]*', 0))").alias("start"))
@@ -94,8 +118,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words = save(words.select(
         "doc_id", "text_hash", "value", "start", "end", F.col("base_kind").isNotNull().alias("known"),
         F.expr("""coalesce(base_kind, case when value rlike '^[A-Za-z0-9_-]{32,}$' and value rlike '[A-Za-z]' then 'secret' end)""").alias("kind"),
-        F.expr(r"""concat_ws(' ', regexp_replace(lower(regexp_extract(before, '([^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+[^\\x20\\x09-\\x0D]+)[\\x20\\x09-\\x0D]*$', 1)),
-                '[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*', '0'),
+        F.expr(f"""concat_ws(' ', regexp_replace(lower(before), {_literal(CANDIDATE)}, '0'),
             case when value rlike '^[0-9]+$' then 'digits' when value rlike '^[A-Za-z0-9]+$' then 'letters and digits' else 'mixed' end)""")
         .alias("pattern")), "identifier-contexts")
 
