@@ -87,3 +87,12 @@ def test_a_load_reads_the_keys_of_its_own_months(spark, scratch):
     again = [reopened.load(path, "again") for path in files]
     assert [(x.rows_inserted, x.rows_read) for x in again] == [(0, 11), (0, 22), (0, 21), (0, 10), (0, 0)]
     assert reopened.table().count() == 42 and reopened.table().columns == reopened.columns()
+
+
+def test_keys_of_a_load_do_not_pass_through_the_driver(spark, scratch, monkeypatch):
+    plans, stage = [], writers.stage
+    monkeypatch.setattr(writers, "stage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stage(df))
+    loader = monthly_loader.MonthlyLoader(spark, "green", f"{scratch}/tables")
+    path = _green_file(spark, scratch, "2024-01", range(1, 11))
+    assert [loader.load(path, "a").rows_inserted, loader.load(path, "a").rows_inserted] == [10, 0]
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
