@@ -48,7 +48,7 @@ class MonthlyWarehouse:
         new = changes.select(self.schema.fieldNames())
         held = changed & self.months
         if held:
-            new = new.unionByName(self._stored(held).join(changes.select("trip_id"), "trip_id", "left_anti"))
+            new = new.unionByName(self._stored(held).join(writers.by_shuffle(changes.select("trip_id")), "trip_id", "left_anti"))
         if changed:
             self.months |= writers.overwrite_partitions(new, self.fact, W.FACT_PARTITION, ["pickup_datetime"])
         if months:
@@ -67,7 +67,7 @@ class MonthlyWarehouse:
         kept = F.struct(*REVISED)
         both = batch.withColumn("was", F.lit(None).cast(batch.select(kept.alias("k")).schema["k"].dataType)).withColumn("stored", F.lit(False))
         if months:
-            copies = self._stored(months).join(batch.select("trip_id"), "trip_id", "left_semi")
+            copies = self._stored(months).join(writers.by_shuffle(batch.select("trip_id")), "trip_id", "left_semi")
             both = both.unionByName(copies.withColumn("was", kept).withColumn("stored", F.lit(True)))
         trip = Window.partitionBy("trip_id")
         order = [F.when(~F.col(UNPAID), F.col(c)) if c == "payment_type" else F.col(c) for c in W.DEDUP_ORDER]

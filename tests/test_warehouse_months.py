@@ -60,3 +60,12 @@ def test_copies_are_compared_by_their_own_payment(spark, data_root, scratch):
     for rows, payment in ((unknown, 0), (paid, 2), (unknown, 2)):
         assert tables.load(rows, inputs["yellow"].limit(0)).where("revised_trips > 0").count() == 0
         assert [r.payment_type for r in tables.fact_table().collect()] == [payment]
+
+
+def test_trips_of_a_month_do_not_pass_through_the_driver(spark, data_root, scratch):
+    inputs = W.load_inputs(spark, os.path.join(data_root, "sf0.001"))
+    tables = MonthlyWarehouse(spark, scratch, inputs["zones"], inputs["payments"])
+    tables.load(file_rows(inputs["green"], "2024-02"), file_rows(inputs["yellow"], "2024-02"))
+    stored = tables._stored(tables.months)
+    plan = tables._changes(stored, tables.months)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
