@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from taxilake.operators import writers
@@ -183,3 +184,13 @@ def test_jdbc_round_trip_keeps_text(spark, sf001):
 def test_publication_counts_match(spark, sf001):
     rows = lake.publish_to_lake_job(spark, sf001).collect()
     assert rows and all(r.source_rows == r.published_rows for r in rows)
+
+
+@pytest.mark.parametrize("rows,tasks,sizes", [(10, 3, [2, 2, 3, 3]), (40, 40, [10] * 4), (2, 1, [1, 1]), (0, 2, [0])])
+def test_a_fixed_number_of_files_needs_no_shuffle(spark, scratch, monkeypatch, rows, tasks, sizes):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: plans.append(w._df._jdf.queryExecution().executedPlan().toString()) or write(w, *a, **k))
+    lake.write_n_files(spark.range(0, rows, 1, tasks), f"{scratch}/t", 4)
+    back = spark.read.parquet(f"{scratch}/t")
+    assert sorted(r.id for r in back.collect()) == list(range(rows)) and not any("Exchange" in p for p in plans)
+    assert sorted(spark.read.parquet(f).count() for f in back.inputFiles()) == sizes
