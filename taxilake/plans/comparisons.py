@@ -42,6 +42,18 @@ def revenue_drift(raw: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
     }).select(*all_raw.columns, "fact_trips", "fact_revenue", "dedup_trips", "dedup_revenue")
 
 
+def _key_counts(keys: DataFrame, key: str, other: str) -> DataFrame:
+    """Distinct values of ``key``, and of both keys together, in each month.
+
+    Rows are sorted by both keys within the shuffle by the first, so each is
+    sent once and compared with the row before it; no set of keys is held.
+    """
+    before = F.lag(other).over(Window.partitionBy("pickup_month", key).orderBy(other))
+    return (keys.select("pickup_month", before.alias("before"), F.col(other).alias("other")).groupBy("pickup_month")
+            .agg(F.count_if(F.col("before").isNull()).alias(key),
+                 F.count_if(~F.col("before").eqNullSafe(F.col("other"))).alias("__".join(sorted([key, other])))))
+
+
 def key_disagreement(raw: dict[str, DataFrame]) -> DataFrame:
     """Trips per service and month that one key convention keeps apart and another merges.
 
@@ -54,13 +66,14 @@ def key_disagreement(raw: dict[str, DataFrame]) -> DataFrame:
     for service, df in raw.items():
         t = _typed_keys(df, service.capitalize(), *PICKUPS[service])
         trip = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
-        keys = t.select(_month("pickup_datetime").alias("pickup_month"),
-                        surrogate_key(t, ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]).alias("surrogate_key"),
-                        trip_hash(t, trip).alias("trip_hash"), row_hash(t, [*trip, "fare_amount", "trip_distance"]).alias("row_hash")).distinct()
-        sets = [[a] for a in names] + [[a, b] for a, b in pairs if a < b]
-        counts = keys.groupBy("pickup_month").agg(*[F.count_distinct(*s).alias("_".join(s)) for s in sets])
+        keys = t.select(_month("pickup_datetime").alias("pickup_month"), *[F.unhex(k).alias(n) for n, k in {
+            "surrogate_key": surrogate_key(t, ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]),
+            "trip_hash": trip_hash(t, trip), "row_hash": row_hash(t, [*trip, "fare_amount", "trip_distance"])}.items()])
+        found = [_key_counts(keys, a, b) for a, b in zip(names, names[1:] + names[:1])]
+        counts = found[0].unionByName(found[1], allowMissingColumns=True).unionByName(found[2], allowMissingColumns=True)
+        counts = counts.groupBy("pickup_month").agg(*[F.max(c).alias(c) for c in counts.columns if c != "pickup_month"])
         rows = F.array(*[F.struct(F.lit(a).alias("kept_by"), F.lit(b).alias("merged_by"),
-                                  (F.col("_".join(sorted([a, b]))) - F.col(b)).alias("trips")) for a, b in pairs])
+                                  (F.col("__".join(sorted([a, b]))) - F.col(b)).alias("trips")) for a, b in pairs])
         part = counts.select(F.lit(service).alias("taxi_type"), "pickup_month", F.inline(rows))
         out = part if out is None else out.union(part)
     return out

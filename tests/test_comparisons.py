@@ -98,3 +98,11 @@ def test_checks_find_planted_violations(spark, caplog):
 
 def test_publication_keeps_all_rows(spark, odd):
     assert all(r.source_rows == r.published_rows > 0 for r in lake.publish_to_lake_job(spark, odd).collect())
+
+
+TRIP = "VendorID int, {0}pickup_datetime timestamp_ntz, {0}dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, fare_amount double, trip_distance double"
+
+
+def test_disagreements_are_counted_without_copies_of_each_row(spark):
+    trips = spark.createDataFrame([(1, dt.datetime(2024, 3, 1), None, 7, 8, 1.0, 1.0)], TRIP.format("tpep_"))
+    assert "Expand" not in C.key_disagreement({"yellow": trips})._jdf.queryExecution().executedPlan().toString()
