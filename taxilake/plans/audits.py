@@ -62,6 +62,18 @@ def _typed_keys(df: DataFrame, service: str, pickup: str, dropoff: str) -> DataF
         F.lit(service).alias("service_type"), "fare_amount", "trip_distance")
 
 
+def _distinct_keys(name: str, keyed: DataFrame, keys: dict[str, str | None]) -> DataFrame:
+    """Rows of a service, and distinct values of each hex key column; null where it has none.
+
+    Each key is counted by itself and as bytes, so a task holds one set of short keys at a time.
+    """
+    counts = [keyed.agg(F.lit("rows").alias("what"), F.count("*").alias("n"))]
+    counts += [keyed.select(F.unhex(key).alias("key")).distinct().agg(F.lit(what).alias("what"), F.count("*").alias("n"))
+               for what, key in keys.items() if key]
+    return _stack(counts).agg(*[F.max(F.when(F.col("what") == c, F.col("n"))).alias(c) for c in ("rows", *keys)]).select(
+        F.lit(name).alias("taxi_type"), "rows", *keys)
+
+
 def duplicate_key_comparison(yellow: DataFrame, green: DataFrame, fhv: DataFrame) -> DataFrame:
     """Rows and distinct keys per key convention and service, over all raw rows."""
     parts = []
@@ -75,23 +87,13 @@ def duplicate_key_comparison(yellow: DataFrame, green: DataFrame, fhv: DataFrame
                           "dropoff_location_id"]).alias("th"),
             row_hash(t, ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
                          "dropoff_location_id", "fare_amount", "trip_distance"]).alias("rh"))
-        parts.append(keyed.agg(
-            F.count("*").cast("bigint").alias("rows"),
-            F.count_distinct("sk").cast("bigint").alias("surrogate_keys"),
-            F.count_distinct("th").cast("bigint").alias("trip_hashes"),
-            F.count_distinct("rh").cast("bigint").alias("row_hashes"),
-        ).select(F.lit(name).alias("taxi_type"), "rows", "surrogate_keys", "trip_hashes", "row_hashes"))
+        parts.append(_distinct_keys(name, keyed, {"surrogate_keys": "sk", "trip_hashes": "th", "row_hashes": "rh"}))
     f = fhv.select("dispatching_base_num", "pickup_datetime", "dropoff_datetime",
                    F.col("PULocationID").cast("int").alias("pickup_location_id"),
                    F.col("DOLocationID").cast("int").alias("dropoff_location_id"))
     th = trip_hash(f, ["dispatching_base_num", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
                        "dropoff_location_id"])
-    parts.append(f.select(th.alias("th")).agg(
-        F.count("*").cast("bigint").alias("rows"),
-        F.lit(None).cast("bigint").alias("surrogate_keys"),
-        F.count_distinct("th").cast("bigint").alias("trip_hashes"),
-        F.lit(None).cast("bigint").alias("row_hashes"),
-    ).select(F.lit("fhv").alias("taxi_type"), "rows", "surrogate_keys", "trip_hashes", "row_hashes"))
+    parts.append(_distinct_keys("fhv", f.select(th.alias("th")), {"surrogate_keys": None, "trip_hashes": "th", "row_hashes": None}))
     return _stack(parts)
 
 

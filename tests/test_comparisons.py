@@ -7,10 +7,12 @@ import logging
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxilake.operators import quality as Q
 from taxilake.plans import comparisons as C
 from taxilake.plans import interval, lake
+from taxilake.plans.audits import duplicate_key_comparison
 from taxilake.streaming import jobs as J
 from tests.oracle import assert_matches, duck
 
@@ -106,3 +108,14 @@ TRIP = "VendorID int, {0}pickup_datetime timestamp_ntz, {0}dropoff_datetime time
 def test_disagreements_are_counted_without_copies_of_each_row(spark):
     trips = spark.createDataFrame([(1, dt.datetime(2024, 3, 1), None, 7, 8, 1.0, 1.0)], TRIP.format("tpep_"))
     assert "Expand" not in C.key_disagreement({"yellow": trips})._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_key_is_counted_by_itself(spark):
+    """Made-up trips: one of them twice, and one with another fare."""
+    at = dt.datetime(2024, 3, 1)
+    rows = [(1, at, at, 7, 8, fare, 1.0) for fare in (1.0, 1.0, 2.0)]
+    yellow, green = (spark.createDataFrame(rows, TRIP.format(p)) for p in ("tpep_", "lpep_"))
+    fhv = spark.createDataFrame(rows, TRIP.format("")).withColumn("dispatching_base_num", F.lit("B1"))
+    found = duplicate_key_comparison(yellow, green, fhv)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("fhv", 3, None, 1, None), ("green", 3, 1, 1, 2), ("yellow", 3, 1, 1, 2)]
