@@ -259,3 +259,12 @@ def test_repeats_that_begin_and_end_anywhere(spark):
     for i, text in texts.items():
         gone = {k for at in range(len(text) - size + 1) if places[text[at:at + size]] > 1 for k in range(at, at + size)}
         assert got[i] == "".join(c for k, c in enumerate(text) if k not in gone)
+
+
+def test_new_words_share_the_ids_of_their_runs():
+    """Made-up words that differ in case and in the marks around them."""
+    with open(tokens.tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    tokens._state.clear()
+    a, b, c = tokens.encode_texts(definition, ["thérintal", "Thérintal!!", "THÉRINTAL's"])
+    assert b.startswith(a) and c.startswith(a) and set(tokens._state["runs"]) == {"thérintal", "!!", "'s"}
