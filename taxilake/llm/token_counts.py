@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.storage import save
+from taxilake.llm.tokens import LATIN, byte_level
 from taxilake.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -33,8 +34,9 @@ TEXTS_AT_ONCE = 500
 SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the space before it, or white space up to the next word. No pre-token crosses these borders.
 _PARTS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
-# Pre-tokens in ASCII text; the tokenizer cuts other text itself, by its own edition of Unicode.
-_PLAIN = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]")
+# Pre-tokens in ASCII text and Latin letters; the tokenizer cuts other text itself, by its own edition of Unicode.
+_PLAIN_TEXT = re.compile(f"[\x00-\x7f{LATIN}]*")
+_PLAIN = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\t-\r 0-9{LATIN}]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]")
 
 _tokenizers: dict = {}
 
@@ -68,13 +70,13 @@ class PreTokens:
         """Pre-tokens of one part."""
         if part in self.added:
             return [part]
-        if part.isascii():
+        if _PLAIN_TEXT.fullmatch(part):
             return _PLAIN.findall(part)
         return [part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
 
     def sizes(self, pre_tokens: list[str]) -> list[int]:
-        """Number of pieces of each pre-token."""
-        return [len(x) for x in self.tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)]
+        """Number of pieces of each pre-token, from the model alone: it needs no further cut."""
+        return [1 if p in self.added else len(self.tokenizer.model.tokenize(byte_level(p))) for p in pre_tokens]
 
 
 def _pre_tokens(definition: str) -> PreTokens:
@@ -151,37 +153,38 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, id_col: str
     common = spark.sparkContext.broadcast(common_pre_tokens(pieces, common_bytes))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, known, sizes = _pre_tokens(definition.value), {}, common.value
+        cutter, sizes = _pre_tokens(definition.value), common.value
+        known, rare = {}, {}  # pieces of a part's common pre-tokens, and its other pre-tokens if it has any
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(at, TEXTS_AT_ONCE)
-                totals, rests = [], []
+                totals, rests, ends = [], [], [0]
                 for text in some.column("text").to_pylist():
-                    total, rest = 0, Counter()
-                    for part, n in Counter(cutter.parts(text or "")).items():
-                        if part not in known:
-                            cut = cutter.cut(part)
-                            known[part] = sum(sizes.get(p, 0) for p in cut), [p for p in cut if p not in sizes]
-                        size, rare = known[part]
-                        total += n * size
-                        for pre_token in rare:
-                            rest[pre_token] += n
-                    totals.append(total)
-                    rests.append([{"pre_token": p, "n": n} for p, n in rest.items()])
+                    parts = cutter.parts(text or "")
+                    for part in set(parts).difference(known):
+                        cut = cutter.cut(part)
+                        known[part] = sum([sizes.get(p, 0) for p in cut])
+                        others = [p for p in cut if p not in sizes]
+                        if others:
+                            rare[part] = others
+                    totals.append(sum(map(known.__getitem__, parts)))
+                    for part in filter(rare.__contains__, parts):
+                        rests += rare[part]
+                    ends.append(len(rests))
                 if len(known) > WORDS_KEPT:
                     known.clear()
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), some.column("n_bytes"), pa.array(totals, pa.int64()),
-                     pa.array(rests, pa.list_(pa.struct([("pre_token", pa.string()), ("n", pa.int64())])))],
-                    names=["doc_id", "n_bytes", "common_tokens", "rest"])
+                    rare.clear()
+                rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rests, pa.string()))
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("n_bytes"), pa.array(totals, pa.int64()), rest],
+                                                 names=["doc_id", "n_bytes", "common_tokens", "rest"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     counted = (texts.withColumn("n_bytes", F.coalesce(F.octet_length("text").cast("long"), F.lit(0).cast("long")))
-               .mapInArrow(looked_up, f"doc_id {kind}, n_bytes long, common_tokens long, rest array<struct<pre_token: string, n: long>>"))
+               .mapInArrow(looked_up, f"doc_id {kind}, n_bytes long, common_tokens long, rest array<string>"))
     # The key is stored with the rows, so both uses below see the same one.
     counted = save(counted.withColumn("row", F.monotonically_increasing_id()), "counted-texts", "zstd")
-    rest = (counted.select("row", F.explode("rest").alias("rare")).select("row", "rare.*").join(pieces, "pre_token")
-            .groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rare_tokens")))
+    rest = (counted.select("row", F.explode("rest").alias("pre_token")).join(pieces, "pre_token")
+            .groupBy("row").agg(F.sum("pieces").alias("rare_tokens")))
     return counted.join(rest, "row", "left").select(
         "doc_id", "n_bytes", (F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))).alias("n_tokens"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -127,3 +128,12 @@ def test_hard_negatives_without_anchors(spark):
     vectors = spark.createDataFrame([(*r, "x", "x", "x") for r in _vectors(5)], VECTORS)
     assert hard_negatives(vectors, F.lit(False)).count() == 0
     assert hard_negatives(vectors.where("false"), F.lit(True)).count() == 0
+
+
+def test_latin_pre_tokens_are_cut_and_counted_without_the_whole_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        cutter = token_counts.PreTokens(f.read())
+    whole, cutter.tokenizer = cutter.tokenizer, SimpleNamespace(model=cutter.tokenizer.model)
+    cut = cutter.cut(" née's!12")
+    assert cut == [" née", "'s", "!", "12"]
+    assert cutter.sizes(cut) == [len(whole.encode(p, add_special_tokens=False).ids) for p in cut]
