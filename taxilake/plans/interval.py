@@ -49,6 +49,7 @@ FHV_COLUMNS = ["trip_id", "dispatching_base_num", "pickup_datetime", "dropoff_da
                "dropoff_location_id", "sr_flag", "affiliated_base_number", "extracted_at", "source_file", "taxi_type"]
 REPORT_COLUMNS = ["report_date", "taxi_type", "payment_type_name", "trip_count", "total_amount",
                   "total_fare_amount", "total_tip_amount", "total_trip_distance", "avg_trip_distance"]
+PICKUP_TIMES = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime"}
 
 
 def utc_wall_clock(iso_text: str) -> F.Column:
@@ -68,9 +69,17 @@ def _payment_names(payments: DataFrame) -> DataFrame:
     return payments.select(F.col("payment_type_id").alias("payment_type"), "payment_type_name")
 
 
-def clean_yellow(raw: DataFrame, payments: DataFrame, start: str, end: str) -> DataFrame:
-    """Cleaned, keyed, deduplicated yellow trips picked up in ``[start, end)``."""
-    rows = raw.filter(writers.interval_predicate("tpep_pickup_datetime", start, end)
+def _picked_up(ts_col: str, start: str | None, end: str | None) -> F.Column:
+    """``[start, end)``, or every row without bounds.
+
+    Where rows hold one interval alone, leaving the bounds out gives all intervals one plan, which Spark compiles once.
+    """
+    return F.lit(True) if start is None or end is None else writers.interval_predicate(ts_col, start, end)
+
+
+def clean_yellow(raw: DataFrame, payments: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Cleaned, keyed, deduplicated yellow trips picked up in ``[start, end)``, or all without bounds."""
+    rows = raw.filter(_picked_up("tpep_pickup_datetime", start, end)
                       & F.col("VendorID").isNotNull() & F.col("PULocationID").isNotNull()
                       & F.col("DOLocationID").isNotNull())
     typed = rows.select(
@@ -92,9 +101,9 @@ def clean_yellow(raw: DataFrame, payments: DataFrame, start: str, end: str) -> D
     return lookup(deduped, _payment_names(payments), "payment_type", "left").select(YELLOW_COLUMNS)
 
 
-def clean_green(raw: DataFrame, payments: DataFrame, start: str, end: str) -> DataFrame:
+def clean_green(raw: DataFrame, payments: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """As :func:`clean_yellow` for green trips; code text is read leniently ('1.0' is 1)."""
-    rows = raw.filter(writers.interval_predicate("lpep_pickup_datetime", start, end)
+    rows = raw.filter(_picked_up("lpep_pickup_datetime", start, end)
                       & F.col("VendorID").isNotNull() & F.col("PULocationID").isNotNull()
                       & F.col("DOLocationID").isNotNull())
     typed = rows.select(
@@ -117,9 +126,9 @@ def clean_green(raw: DataFrame, payments: DataFrame, start: str, end: str) -> Da
     return lookup(deduped, _payment_names(payments), "payment_type", "left").select(GREEN_COLUMNS)
 
 
-def clean_fhv(raw: DataFrame, start: str, end: str) -> DataFrame:
+def clean_fhv(raw: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Cleaned for-hire dispatches in ``[start, end)``, keyed on the base exactly as stored."""
-    rows = raw.filter(writers.interval_predicate("pickup_datetime", start, end)
+    rows = raw.filter(_picked_up("pickup_datetime", start, end)
                       & F.col("dispatching_base_num").isNotNull() & F.col("PULocationID").isNotNull()
                       & F.col("DOLocationID").isNotNull())
     typed = rows.select(
@@ -132,7 +141,7 @@ def clean_fhv(raw: DataFrame, start: str, end: str) -> DataFrame:
     return _latest_load(keyed, "trip_id", ["sr_flag", "affiliated_base_number", "taxi_type"]).select(FHV_COLUMNS)
 
 
-def daily_report(yellow: DataFrame, green: DataFrame, fhv: DataFrame, start: str, end: str) -> DataFrame:
+def daily_report(yellow: DataFrame, green: DataFrame, fhv: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Trips, charge sums and mean distance by (pickup day, service, payment name).
 
     For-hire rows count with payment name 'unknown' and zero amounts; a null
@@ -142,8 +151,7 @@ def daily_report(yellow: DataFrame, green: DataFrame, fhv: DataFrame, start: str
     cab = [df.select("pickup_datetime", "taxi_type", "payment_type_name", *money) for df in (yellow, green)]
     hire = fhv.select("pickup_datetime", "taxi_type", F.lit("unknown").alias("payment_type_name"),
                       *[F.lit(0.0).alias(c) for c in money])
-    rows = cab[0].unionByName(cab[1]).unionByName(hire).filter(
-        writers.interval_predicate("pickup_datetime", start, end))
+    rows = cab[0].unionByName(cab[1]).unionByName(hire).filter(_picked_up("pickup_datetime", start, end))
     return (rows.groupBy(F.to_date("pickup_datetime").alias("report_date"), "taxi_type", "payment_type_name")
             .agg(F.count("*").cast("bigint").alias("trip_count"),
                  F.sum("total_amount").alias("total_amount"),
@@ -208,7 +216,7 @@ class IntervalPipeline:
         day_start, day_end = _whole_days(start, end)
         days = _days(day_start, day_end)
         staged = [self.staged_days(t, days) for t in ("yellow_trips", "green_trips", "fhv_trips")]
-        rows = daily_report(*staged, day_start, day_end)
+        rows = daily_report(*staged)
         self._replace_days("trips_report", rows.withColumn(REPORT_PARTITION, F.col("report_date")), REPORT_PARTITION,
                            day_start, day_end, ["report_date"])
 
@@ -220,46 +228,62 @@ class IntervalPipeline:
             return self.spark.createDataFrame([], self._cleaned(table, days[0], days[0]).schema)
         return writers.read_partitions(self.spark, self.path(table), STAGE_PARTITION, held, self.schemas.get(table)).select(cols)
 
-    def _cleaned(self, table: str, start: str, end: str) -> DataFrame:
-        """The (lazy) cleaning plan of one staging table, used for its schema."""
+    def _cleaned(self, table: str, start: str, end: str, raw: dict[str, DataFrame] | None = None) -> DataFrame:
+        """The (lazy) cleaning plan of one staging table; ``raw`` may hold the interval's raw rows alone."""
+        raw, bounds = (self.raw, (start, end)) if raw is None else (raw, ())
         if table == "yellow_trips":
-            return clean_yellow(self.raw["yellow"], self.payments, start, end)
+            return clean_yellow(raw["yellow"], self.payments, *bounds)
         if table == "green_trips":
-            return clean_green(self.raw["green"], self.payments, start, end)
-        return clean_fhv(self.raw["fhv"], start, end)
+            return clean_green(raw["green"], self.payments, *bounds)
+        return clean_fhv(raw["fhv"], *bounds)
 
-    def clean(self, start: str, end: str) -> None:
-        """Clean the three services for the interval.
+    def clean(self, start: str, end: str, raw: dict[str, DataFrame] | None = None) -> None:
+        """Clean the three services for the interval; ``raw`` may hold its raw rows alone.
 
         The three cleanings are independent Spark jobs and are submitted
         together, so the cluster works on all of them at once.
         """
+        def step(table: str) -> None:
+            self._stage(table, self._cleaned(table, start, end, raw), start, end)
+
         with ThreadPoolExecutor(max_workers=3) as pool:
-            done = [pool.submit(step, start, end) for step in (self.clean_yellow, self.clean_green, self.clean_fhv)]
-            for f in done:
-                f.result()
+            list(pool.map(step, ("yellow_trips", "green_trips", "fhv_trips")))
 
     def run(self, start: str, end: str) -> None:
         """Clean the three services for the interval, then refresh the report."""
         self.clean(start, end)
         self.report(start, end)
 
-    def backfill(self, intervals: list[tuple[str, str]]) -> None:
-        """Run intervals of whole days that do not overlap, in order.
+    def backfill(self, intervals: list[tuple[str, str]], passes: int = 1) -> None:
+        """Run intervals of whole days that do not overlap, in order, ``passes`` times.
 
-        A report reads the days of its own interval alone, so it is made while
-        the next interval is cleaned.
+        The raw tables are read once for all runs. A report reads the days
+        of its own interval alone, so it is made while the next interval is cleaned.
         """
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            parts = dict(zip(self.raw, pool.map(lambda service: self._split(service, intervals), self.raw)))
         with ThreadPoolExecutor(max_workers=1) as reports:
             last = None
-            for start, end in intervals:
-                self.clean(start, end)
+            for i, (start, end) in list(enumerate(intervals)) * passes:
+                self.clean(start, end, {service: rows[i] for service, rows in parts.items()})
                 if last:
                     last.result()
                 last = reports.submit(self.report, start, end)
             if last:
                 last.result()
 
+    def _split(self, service: str, intervals: list[tuple[str, str]]) -> list[DataFrame]:
+        """The raw rows of each interval, laid out by one pass over the raw table.
+
+        Landed files are not sorted by pickup, so each run would otherwise read the whole table.
+        """
+        raw, path = self.raw[service], work_path(self.spark, f"{service}_by_interval")
+        number = F.coalesce(*[F.when(writers.interval_predicate(PICKUP_TIMES[service], *x), i) for i, x in enumerate(intervals)])
+        raw.withColumn("_interval", number).filter("_interval is not null").write.partitionBy("_interval").parquet(path)
+        held = writers.stored_partitions(self.spark, path, "_interval")
+        return [self.spark.read.schema(raw.schema).parquet(f"{path}/_interval={i}") if str(i) in held
+                else self.spark.createDataFrame([], raw.schema) for i in range(len(intervals))]
+
     def report_table(self) -> DataFrame:
         return writers.read_table(self.spark, self.path("trips_report")).select(REPORT_COLUMNS)
 
@@ -407,8 +431,7 @@ def interval_backfill_job(spark: SparkSession, base: str, first_month: str = "20
                           last_month: str = "2024-12", passes: int = 2) -> DataFrame:
     """Run the pipeline month by month over a range, ``passes`` times; return the report."""
     pipe = open_pipeline(spark, base, "interval_backfill")
-    for _ in range(passes):
-        pipe.backfill(month_intervals(first_month, last_month))
+    pipe.backfill(month_intervals(first_month, last_month), passes)
     return pipe.report_table()
 
 

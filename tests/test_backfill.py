@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taxilake.operators import writers
 from taxilake.plans import interval, monthly_loader
+from taxilake.sources.files import FILE_SCHEMAS
 
 STAGES = ("yellow_trips", "green_trips", "fhv_trips")
 
@@ -32,6 +33,37 @@ def test_monthly_backfill_equals_one_run(spark, data_root):
         reopened.backfill(months)
 
 
+def _landed(spark, service, days):
+    """Made-up landed trips of one service: one for each day, an hour long."""
+    kinds = {"string": "1", "int": 1, "bigint": 1, "double": 1.0}
+    fields = [(f.name, f.dataType.simpleString()) for f in FILE_SCHEMAS[service].fields]
+    rows = [[day + dt.timedelta(hours="dropoff" in n.lower()) if k == "timestamp_ntz" else kinds[k] for n, k in fields]
+            + ["2024-06-01T00:00:00Z", "made_up.csv", service] for day in days]
+    return spark.createDataFrame(rows, ", ".join(f"{n} {k}" for n, k in [*fields, *((n, "string") for n in ("extracted_at", "source_file", "taxi_type"))]))
+
+
+def test_a_backfill_reads_the_raw_tables_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Two trips before the range, one of them just before it; February has none; one trip right after the range.
+    days = [dt.datetime(*d) for d in ((2023, 5, 5), (2023, 12, 31, 23, 59, 59), (2024, 1, 1), (2024, 1, 31, 23), (2024, 3, 7), (2024, 3, 7, 1), (2024, 4, 1))]
+    raw = {service: _landed(spark, service, days) for service in interval.PICKUP_TIMES}
+    payments = spark.createDataFrame([(1, "Credit card")], "payment_type_id int, payment_type_name string")
+    pipe = interval.IntervalPipeline(spark, {k: v.mapInArrow(counted, v.schema) for k, v in raw.items()}, payments, f"{scratch}/t")
+    pipe.backfill(interval.month_intervals("2024-01", "2024-03"), passes=2)
+    assert seen.value == 3 * len(days)
+    whole = interval.IntervalPipeline(spark, raw, payments, f"{scratch}/whole")
+    whole.run("2024-01-01 00:00:00", "2024-04-01 00:00:00")
+    assert _rows(pipe.report_table()) == _rows(whole.report_table()) and pipe.report_table().count() == 9
+    for table in STAGES:
+        assert _rows(pipe.staged(table)) == _rows(whole.staged(table)) and pipe.staged(table).count() == 4
+
+
 def test_replaced_partitions_hold_the_new_rows_alone(spark, scratch):
     def rows(*found):
         return spark.createDataFrame([(k, dt.date(2024, 3, d)) for k, d in found], "k int, day date")
